@@ -141,17 +141,25 @@ def _card_rows(panel: DataFrame, resolved: DataFrame, keys: list[str]) -> DataFr
 
 def resolve_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card requests resolved to one enriched row each: ``request_id, id, year, row_id``."""
-    requests = read_table(spark, data_dir, "card_requests")
-    return resolve(_enriched(spark, data_dir), requests, "id", "season", ["request_id"])
+    def build():
+        requests = read_table(spark, data_dir, "card_requests")
+        return resolve(_enriched(spark, data_dir), requests, "id", "season", ["request_id"])
+
+    return stages.materialise(spark, data_dir, "cards_resolved", build)
 
 
 def resolve_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both slots of every comparison request resolved: ``pair_id, slot, id, year, row_id``."""
-    pairs = read_table(spark, data_dir, "pair_requests")
-    slots = pairs.select("pair_id", F.lit("a").alias("slot"), F.col("id_a").alias("rid"), F.col("season_a").alias("rs")).unionByName(
-        pairs.select("pair_id", F.lit("b").alias("slot"), F.col("id_b").alias("rid"), F.col("season_b").alias("rs"))
-    )
-    return resolve(_enriched(spark, data_dir), slots, "rid", "rs", ["pair_id", "slot"])
+    def build():
+        pairs = read_table(spark, data_dir, "pair_requests")
+        slots = pairs.select(
+            "pair_id", F.lit("a").alias("slot"), F.col("id_a").alias("rid"), F.col("season_a").alias("rs")
+        ).unionByName(
+            pairs.select("pair_id", F.lit("b").alias("slot"), F.col("id_b").alias("rid"), F.col("season_b").alias("rs"))
+        )
+        return resolve(_enriched(spark, data_dir), slots, "rid", "rs", ["pair_id", "slot"])
+
+    return stages.materialise(spark, data_dir, "pairs_resolved", build)
 
 
 def entity_card(spark: SparkSession, data_dir: str) -> DataFrame:

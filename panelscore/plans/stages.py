@@ -23,6 +23,7 @@ from ..workspace import read_table, table_path
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 _ENSEMBLES: dict[tuple[str, str], Ensemble] = {}
+_FEATURES: dict[tuple[str, str, str], list[str]] = {}
 
 
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
@@ -55,6 +56,16 @@ def ensemble(spark: SparkSession, data_dir: str) -> Ensemble:
         return _ENSEMBLES[key]
 
 
+def similarity_features(spark: SparkSession, data_dir: str) -> list[str]:
+    """Features flagged for similarity in ``feature_dim``, in position order (read once)."""
+    key = _key(spark, data_dir, "similarity_features")
+    with _LOCK:
+        if key not in _FEATURES:
+            dims = read_table(spark, data_dir, "feature_dim").where(F.col("in_similarity")).orderBy("position")
+            _FEATURES[key] = [r["feature"] for r in dims.select("feature").collect()]
+        return list(_FEATURES[key])
+
+
 def raw_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.read_raw_panel(spark, f"{data_dir.rstrip('/')}/swing_panel.parquet")
 
