@@ -1,8 +1,8 @@
 -- needs: tree_walk
 SELECT w._rid,
-    sum(n.leaf_value) FILTER (WHERE w.model = 'swing_index') AS xwoba_pred,
-    sum(n.leaf_value) FILTER (WHERE w.model = 'contact_index') AS xba_pred,
-    sum(n.leaf_value) FILTER (WHERE w.model = 'power_index') AS xslg_pred
+    sum(n.leaf_value ORDER BY w.tree_id) FILTER (WHERE w.model = 'swing_index') AS xwoba_pred,
+    sum(n.leaf_value ORDER BY w.tree_id) FILTER (WHERE w.model = 'contact_index') AS xba_pred,
+    sum(n.leaf_value ORDER BY w.tree_id) FILTER (WHERE w.model = 'power_index') AS xslg_pred
 FROM tree_walk w
 JOIN tree_nodes n ON n.model = w.model AND n.tree_id = w.tree_id AND n.node_id = w.node_id
 WHERE n.left_id IS NULL
