@@ -83,11 +83,10 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
 
 
 def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Approximate same-season neighbours through hyperplane buckets, exact cosines."""
+    """Approximate same-season neighbours searched in the nearest pivot cells, exact cosines."""
     z = _z(spark, data_dir)
     queries = z.select(F.col("row_id").alias("qid"), "year", "z")
-    dim = len(similarity_features(spark, data_dir))
-    found = approx_nearest(queries, _candidates(z), "year", dim, k, tie_break=_tie_break())
+    found = approx_nearest(queries, _candidates(z), "year", k, tie_break=_tie_break())
     meta = z.select(F.col("row_id").alias("qid"), *spec.ROW_KEY)
     return _with_shown(found.join(meta, "qid")).select(*spec.ROW_KEY, *NEIGHBOR_COLUMNS)
 
