@@ -10,7 +10,7 @@ from panelscore.streaming.latest import run_until_caught_up
 
 
 def rows(df):
-    return sorted(tuple(r) for r in df.select(*spec.CLEAN_COLUMNS).collect())
+    return sorted((tuple(r) for r in df.select(*spec.CLEAN_COLUMNS).collect()), key=repr)
 
 
 def test_merge_in_batches_equals_one_merge_and_replays_are_harmless(spark, data_dir, scratch):
