@@ -3,6 +3,10 @@
 A node table has one row per ``(model, tree_id, node_id)``: an internal node
 names a feature and threshold and sends a row to ``left_id`` when the value is
 at most the threshold, else to ``right_id``; a leaf carries ``leaf_value``.
+A row goes left only when the feature and threshold are known and the value
+is at most the threshold; otherwise it goes right, so a node without a
+feature or threshold passes every row to its right child. A missing child or
+a leaf without a value gives nothing.
 ``cover`` is the training weight reaching the node. A model's prediction is
 the sum over its trees of the leaf reached from node 0.
 
@@ -61,7 +65,23 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        return self.feature is None or self.left is None or self.right is None
+        return self.left is None and self.right is None
+
+    @property
+    def is_pass_through(self) -> bool:
+        """An internal node that splits on nothing: every row goes right."""
+        return not self.is_leaf and (self.feature is None or self.threshold is None)
+
+
+def child(tree: "Tree", parent: Node, which: str) -> Node:
+    """The left or right child; a missing one is an empty leaf holding the rest of the cover."""
+    nid = parent.left if which == "left" else parent.right
+    other = parent.right if which == "left" else parent.left
+    if nid is not None and nid in tree.nodes:
+        return tree.nodes[nid]
+    sibling = tree.nodes.get(other) if other is not None else None
+    rest = parent.cover - (sibling.cover if sibling is not None else 0.0)
+    return Node(None, None, None, None, None, max(rest, 0.0))
 
 
 @dataclass
@@ -126,14 +146,23 @@ def load_ensemble(nodes: DataFrame, features=spec.FEATURES, max_nodes: int = MAX
     return Ensemble(ordered, tuple(features))
 
 
-def _tree_expression(tree: Tree, node_id: int = 0) -> Column:
-    node = tree.nodes[node_id]
+def _node_expression(tree: Tree, node: Node, depth: int = 0) -> Column:
+    # A path longer than the tree has nodes can only come from a cycle: it reaches nothing.
+    if depth > len(tree.nodes):
+        return F.lit(0.0)
     if node.is_leaf:
-        return F.lit(float(node.value or 0.0))
+        return F.lit(float(node.value) if node.value is not None else 0.0)
+    if node.is_pass_through:
+        return _node_expression(tree, child(tree, node, "right"), depth + 1)
     return F.when(
         F.col(node.feature) <= F.lit(float(node.threshold)),
-        _tree_expression(tree, node.left),
-    ).otherwise(_tree_expression(tree, node.right))
+        _node_expression(tree, child(tree, node, "left"), depth + 1),
+    ).otherwise(_node_expression(tree, child(tree, node, "right"), depth + 1))
+
+
+def _tree_expression(tree: Tree) -> Column:
+    root = tree.nodes.get(0)
+    return F.lit(0.0) if root is None else _node_expression(tree, root)
 
 
 def prediction_column(ensemble: Ensemble, model: str) -> Column:
@@ -151,13 +180,15 @@ def _tree_leaves(tree: Tree, features: tuple[str, ...]) -> list[Leaf]:
     position = {f: i for i, f in enumerate(features)}
     out: list[Leaf] = []
 
-    def walk(node_id: int, conds: dict[int, list[float]]):
-        node = tree.nodes[node_id]
-        if node.is_leaf:
+    def walk(node: Node, conds: dict[int, list[float]], depth: int = 0):
+        if node.is_pass_through and depth <= len(tree.nodes):
+            walk(child(tree, node, "right"), conds, depth + 1)
+            return
+        if node.is_leaf or depth > len(tree.nodes):
             feats = sorted(conds)
             out.append(
                 Leaf(
-                    float(node.value or 0.0),
+                    float(node.value) if node.is_leaf and node.value is not None and depth <= len(tree.nodes) else 0.0,
                     feats,
                     [conds[f][0] for f in feats],
                     [conds[f][1] for f in feats],
@@ -169,16 +200,18 @@ def _tree_leaves(tree: Tree, features: tuple[str, ...]) -> list[Leaf]:
         if f is None:
             raise ValueError(f"tree {tree.tree_id} splits on {node.feature!r}, which is not a model feature")
         thr = float(node.threshold)
-        for child, goes_left in ((node.left, True), (node.right, False)):
-            share = tree.nodes[child].cover / node.cover if node.cover else 0.0
+        for which in ("left", "right"):
+            nxt = child(tree, node, which)
+            share = nxt.cover / node.cover if node.cover else 0.0
             lo, hi, zero = conds.get(f, [-math.inf, math.inf, 1.0])
-            if goes_left:
+            if which == "left":
                 hi = min(hi, thr)
             else:
                 lo = max(lo, thr)
-            walk(child, {**conds, f: [lo, hi, zero * share]})
+            walk(nxt, {**conds, f: [lo, hi, zero * share]}, depth + 1)
 
-    walk(0, {})
+    if 0 in tree.nodes:
+        walk(tree.nodes[0], {})
     return out
 
 

@@ -118,3 +118,14 @@ def test_prediction_expression_matches_tree_walk(spark, data_dir):
     for p, g in zip(pts, got):
         want = sum(expected_value(t, p, set(range(11))) for t in ens.trees["swing_index"])
         assert math.isclose(g, want, abs_tol=1e-12)
+
+
+def test_broken_trees_stay_additive(spark, odd_dir):
+    ens = load_ensemble(spark.read.parquet(f"{odd_dir}/tree_nodes.parquet"))
+    rnd = random.Random(8)
+    pts = [tuple(rnd.uniform(-10, 80) for _ in range(11)) for _ in range(40)]
+    df = spark.createDataFrame(pts, ", ".join(f"{f} double" for f in spec.FEATURES))
+    wide = with_shap(df, ens).withColumns({f"p_{m}": prediction_column(ens, m) for m in ens.models}).collect()
+    for r in wide:
+        for m in ens.models:
+            assert math.isclose(ens.base_value(m) + sum(r[f"phi_{m}"]), r[f"p_{m}"], abs_tol=1e-9)
