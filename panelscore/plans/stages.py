@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..operators import enrich as enrich_ops
 from ..operators.ensemble import Ensemble, load_ensemble
+from ..operators.fill import fill_gaps
 from ..operators.score import score_with_ensemble
 from ..sources import panel
 from ..workspace import read_table, table_path
@@ -90,25 +91,40 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment(spark: SparkSession, data_dir: str, mode: str = "expand", scope: str = "global") -> enrich_ops.EnrichStages:
-    """The lazy enrichment plan over the scored stage."""
-    return enrich_ops.enrich(
-        scored(spark, data_dir).drop("row_id"),
-        read_table(spark, data_dir, "id_crosswalk"),
-        read_table(spark, data_dir, "batting_roster"),
-        read_table(spark, data_dir, "pitching_roster"),
-        read_table(spark, data_dir, "fallback_roster"),
-        mode=mode,
-        scope=scope,
+    """Enrichment stage by stage; the fallback, fill and final frames are written tables.
+
+    Writing them once lets the coverage report, the strict variant and the
+    per-entity fill read tables instead of recomputing the joins and fills.
+    """
+    crosswalk = read_table(spark, data_dir, "id_crosswalk")
+    batting = read_table(spark, data_dir, "batting_roster")
+    pitching = read_table(spark, data_dir, "pitching_roster")
+    fallback = read_table(spark, data_dir, "fallback_roster")
+    base = scored(spark, data_dir).drop("row_id")
+    columns = list(spec.SCORED_COLUMNS) + ["team", "age"]
+
+    def id_join() -> DataFrame:
+        roster = enrich_ops.period_scan(base.select("year"), batting, pitching)
+        return enrich_ops.attach_roster(base, crosswalk, roster)
+
+    named = materialise(
+        spark, data_dir, f"named_{mode}", lambda: enrich_ops.attach_fallback(id_join(), fallback, mode)
+    ).select(*columns)
+    filled = materialise(
+        spark, data_dir, f"filled_{mode}_{scope}", lambda: fill_gaps(named, ["team", "age"], scope=scope)
+    ).select(*columns)
+    final = materialise(
+        spark,
+        data_dir,
+        f"enriched_{mode}_{scope}",
+        lambda: enrich_ops.replace_sentinels(enrich_ops.drop_incomplete(filled)).withColumn(
+            "row_id", F.monotonically_increasing_id()
+        ),
     )
+    return enrich_ops.EnrichStages(id_join(), named, filled, final)
 
 
 def enriched(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The enriched panel (reference-faithful by default) with a stable ``row_id``."""
-    name = "enriched_strict" if strict else "enriched"
-
-    def build():
-        stages = enrichment(spark, data_dir, "strict" if strict else "expand", "entity" if strict else "global")
-        return stages.final.withColumn("row_id", F.monotonically_increasing_id())
-
-    df = materialise(spark, data_dir, name, build)
-    return df.select(*spec.ENRICHED_COLUMNS, "row_id")
+    plan = enrichment(spark, data_dir, "strict" if strict else "expand", "entity" if strict else "global")
+    return plan.final.select(*spec.ENRICHED_COLUMNS, "row_id")
