@@ -125,6 +125,6 @@ def enrichment(spark: SparkSession, data_dir: str, mode: str = "expand", scope:
 
 
 def enriched(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """The enriched panel (reference-faithful by default) with a stable ``row_id``."""
+    """The enriched panel (namesakes multiply rows and gaps fill across hitters by default), with ``row_id``."""
     plan = enrichment(spark, data_dir, "strict" if strict else "expand", "entity" if strict else "global")
     return plan.final.select(*spec.ENRICHED_COLUMNS, "row_id")
