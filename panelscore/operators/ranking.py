@@ -44,18 +44,32 @@ def value_counts(
     g = list(group_cols)
     v = value_col
     w = F.col(weight_col) if weight_col else F.lit(1)
-    distinct = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.sum(w).cast("long").alias("_c"))
-    ranges = distinct.groupBy(*g).agg(
-        F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum("_c").alias("n_group")
+    known = df.where(F.col(v).isNotNull())
+    # One row per group: min, max and total weight, from a map-side combined aggregate.
+    ranges = known.groupBy(*g).agg(
+        F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum(w).cast("long").alias("n_group")
     )
     x = F.col(v).cast("double")
     lo, hi = F.col("_lo").cast("double"), F.col("_hi").cast("double")
     bucket = F.when(
         hi > lo, F.least(F.floor((x - lo) / (hi - lo) * F.lit(buckets)), F.lit(buckets - 1))
     ).otherwise(F.lit(0))
-    located = distinct.join(ranges, g, "inner") if g else distinct.crossJoin(F.broadcast(ranges))
-    located = located.withColumn("_b", bucket.cast("int"))
-    totals = located.groupBy(*g, "_b").agg(F.sum("_c").alias("_bt"))
+    located = known.join(ranges, g, "inner") if g else known.crossJoin(F.broadcast(ranges))
+    distinct = (
+        located.withColumn("_b", bucket.cast("int"))
+        .groupBy(*g, "_b", v, "n_group")
+        .agg(F.sum(w).cast("long").alias("_c"))
+    )
+    in_bucket = Window.partitionBy(*g, "_b")
+    counted = distinct.withColumns(
+        {
+            "_in": F.coalesce(
+                F.sum("_c").over(in_bucket.orderBy(v).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+            ),
+            "_bt": F.sum("_c").over(in_bucket),
+        }
+    )
+    totals = counted.select(*g, "_b", "_bt").distinct()
     offsets = totals.withColumn(
         "_off",
         F.coalesce(
@@ -67,14 +81,12 @@ def value_counts(
             F.lit(0),
         ),
     ).drop("_bt")
-    inside = Window.partitionBy(*g, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
-    counted = located.withColumn("_in", F.coalesce(F.sum("_c").over(inside), F.lit(0)))
     return counted.join(offsets, [*g, "_b"], "inner").select(
         *g,
         v,
         (F.col("_off") + F.col("_in")).cast("long").alias("n_below"),
         F.col("_c").alias("n_equal"),
-        F.col("n_group").cast("long").alias("n_group"),
+        F.col("n_group"),
     )
 
 
