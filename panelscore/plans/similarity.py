@@ -82,11 +82,14 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return _with_shown(found.join(meta, "qid")).select(*spec.ROW_KEY, *NEIGHBOR_COLUMNS)
 
 
-def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """Approximate same-season neighbours searched in the nearest pivot cells, exact cosines."""
+def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, exact_below: int = 50_000) -> DataFrame:
+    """Approximate same-season neighbours searched in the nearest pivot cells, exact cosines.
+
+    Seasons smaller than ``exact_below`` rows are searched exactly.
+    """
     z = _z(spark, data_dir)
     queries = z.select(F.col("row_id").alias("qid"), "year", "z")
-    found = approx_nearest(queries, _candidates(z), "year", k, tie_break=_tie_break())
+    found = approx_nearest(queries, _candidates(z), "year", k, tie_break=_tie_break(), exact_below=exact_below)
     meta = z.select(F.col("row_id").alias("qid"), *spec.ROW_KEY)
     return _with_shown(found.join(meta, "qid")).select(*spec.ROW_KEY, *NEIGHBOR_COLUMNS)
 

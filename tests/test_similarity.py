@@ -48,7 +48,7 @@ def test_approx_neighbours_recall(spark, data_dir):
     from panelscore.plans import similarity
 
     exact = similarity.nearest_neighbors(spark, data_dir)
-    approx = similarity.approx_nearest_neighbors(spark, data_dir)
+    approx = similarity.approx_nearest_neighbors(spark, data_dir, exact_below=0)
     key = ["id", "year", "side_k", "loaded_at"]
     exact = exact.withColumn("side_k", F.coalesce("side", F.lit("~")))
     approx = approx.withColumn("side_k", F.coalesce("side", F.lit("~")))
@@ -70,3 +70,12 @@ def test_pair_importance_and_drivers_golden():
     sim = np.clip(1 - gap / (gap.max() + 1e-9), 0, 1) * imp
     assert np.allclose(sim, [0.4, 0, 0.1], atol=1e-8)
     assert np.allclose(gap * imp, [0, 0.8, 0.2])
+
+
+def test_small_seasons_are_answered_exactly(spark, small_dir):
+    from panelscore.plans import similarity
+
+    key = ["id", "year", "side", "loaded_at", "rank", "neighbor_id", "neighbor_side", "neighbor_loaded_at"]
+    exact = similarity.nearest_neighbors(spark, small_dir).select(*key)
+    approx = similarity.approx_nearest_neighbors(spark, small_dir).select(*key)
+    assert exact.exceptAll(approx).count() == 0 and approx.exceptAll(exact).count() == 0
