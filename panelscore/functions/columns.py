@@ -6,7 +6,7 @@ code generation; none of them runs Python per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # White space as Python's str.strip() sees it: Unicode White_Space plus the
@@ -33,11 +33,6 @@ def collapse_spaces(c: str | Column) -> Column:
     return strip(F.regexp_replace(_col(c), _RUNS, " "))
 
 
-def is_decimal_text(c: str | Column) -> Column:
-    """True when the stripped text reads as a finite decimal number."""
-    return F.coalesce(strip(c).rlike(_DECIMAL), F.lit(False))
-
-
 def truncated_number(c: str | Column, type_name: str = "bigint") -> Column:
     """Parse text as a decimal number truncated toward zero; null when it does not parse.
 
@@ -91,15 +86,6 @@ def null_safe_clamp(c: str | Column, lo: float, hi: float) -> Column:
     return F.when(x.isNotNull(), F.least(F.greatest(x, F.lit(lo)), F.lit(hi)))
 
 
-def first_by_order(*order: Column) -> Column:
-    """A struct whose ``min`` picks the first row in the given order.
-
-    Each element of ``order`` must already encode its direction and null
-    placement (see :func:`asc_nulls_last`, :func:`desc_key`).
-    """
-    return F.struct(*order)
-
-
 def asc_nulls_last(c: str | Column, name: str) -> list[Column]:
     """Ordering fields that sort ascending with nulls after every value."""
     x = _col(c)
@@ -107,6 +93,7 @@ def asc_nulls_last(c: str | Column, name: str) -> list[Column]:
 
 
 def asc_nulls_first(c: str | Column, name: str) -> list[Column]:
+    """Ordering fields that sort ascending with nulls before every value."""
     x = _col(c)
     return [x.isNotNull().alias(f"{name}__null"), x.alias(name)]
 
@@ -114,3 +101,17 @@ def asc_nulls_first(c: str | Column, name: str) -> list[Column]:
 def desc_timestamp(c: str | Column, name: str) -> Column:
     """A long that sorts ascending when the timestamp sorts descending."""
     return (-F.unix_micros(_col(c))).alias(name)
+
+
+def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row frame (statistics, bounds) to every row of ``df``.
+
+    A broadcast equi-join on a constant key: the attached side has exactly one
+    row, so nothing is multiplied.
+    """
+    key = "__one_row_key"
+    return (
+        df.withColumn(key, F.lit(0))
+        .join(F.broadcast(one_row.withColumn(key, F.lit(0))), key, "inner")
+        .drop(key)
+    )

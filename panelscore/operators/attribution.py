@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.columns import null_safe_clamp
+from ..functions.columns import null_safe_clamp, with_one_row
 from .ensemble import Ensemble, phi_column, prediction_column, with_shap
 
 
@@ -143,7 +143,7 @@ def grade_columns(wide: DataFrame, model: str, features=spec.FEATURES) -> DataFr
     for f in features:
         aggs += [F.avg(f"_phi_{f}").alias(f"_gm_{f}"), F.stddev_samp(f"_phi_{f}").alias(f"_gs_{f}")]
     # One row of statistics: a bounded broadcast.
-    joined = with_phi.crossJoin(F.broadcast(with_phi.agg(*aggs)))
+    joined = with_one_row(with_phi, with_phi.agg(*aggs))
     total = sum((F.abs(F.col(f"_phi_{f}")) for f in features), F.lit(0.0))
     cols = {}
     for f in features:

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_one_row
 from ..workspace import checkpoint_dir
 
 DEFAULT_BUCKETS = 1024
@@ -54,7 +55,7 @@ def value_counts(
     bucket = F.when(
         hi > lo, F.least(F.floor((x - lo) / (hi - lo) * F.lit(buckets)), F.lit(buckets - 1))
     ).otherwise(F.lit(0))
-    located = known.join(ranges, g, "inner") if g else known.crossJoin(F.broadcast(ranges))
+    located = known.join(ranges, g, "inner") if g else with_one_row(known, ranges)
     distinct = (
         located.withColumn("_b", bucket.cast("int"))
         .groupBy(*g, "_b", v, "n_group")

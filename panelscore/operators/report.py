@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.columns import display_name
+from ..functions.columns import display_name, with_one_row
 from .ranking import number_rows
 
 # Canonical column names and the aliases that map to them, matched ignoring
@@ -100,8 +100,7 @@ def cohort_filter(
     A null age or swing count fails its range even at default bounds."""
     cols = df.columns
     # One row of bounds: a bounded broadcast.
-    b = F.broadcast(bounds(df))
-    joined = df.crossJoin(b)
+    joined = with_one_row(df, bounds(df))
     season_ok = F.col("year") == F.col("default_season") if seasons is None else F.col("year").isin(list(seasons))
     a_lo, a_hi = (F.col("age_min"), F.col("age_max")) if age_range is None else map(F.lit, age_range)
     s_lo, s_hi = (F.col("swings_min"), F.col("swings_max")) if swing_range is None else map(F.lit, swing_range)
@@ -174,7 +173,7 @@ def sorted_page(
         "total_pages", F.ceil(F.col("total_rows") / F.lit(size)).cast("long")
     )
     p = F.least(F.greatest(F.lit(page), F.lit(1)), F.col("total_pages"))
-    joined = numbered.crossJoin(F.broadcast(totals))
+    joined = with_one_row(numbered, totals)
     return joined.where(
         (F.col("position") > (p - 1) * size) & (F.col("position") <= p * size)
     )

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.columns import with_one_row
+
 
 def plus_scale(
     df: DataFrame,
@@ -34,7 +36,7 @@ def plus_scale(
         joined = df.join(stats, cohort, "left")
     else:
         # One row: a broadcast of bounded size.
-        joined = df.crossJoin(F.broadcast(df.agg(*aggs)))
+        joined = with_one_row(df, df.agg(*aggs))
     out = joined.withColumns(
         {
             idx: F.when(

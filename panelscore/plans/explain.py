@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.columns import asc_nulls_first, asc_nulls_last, desc_timestamp, round_half_even
+from ..functions.columns import asc_nulls_first, asc_nulls_last, desc_timestamp, round_half_even, with_one_row
 from ..operators import attribution, report
 from ..operators.ensemble import phi_column
 from ..workspace import read_table, table_path
@@ -122,7 +122,7 @@ def attribution_index_points(spark: SparkSession, data_dir: str) -> DataFrame:
     sds = scored.agg(*[F.stddev_samp(m.prediction).alias(f"sd_{m.name}") for m in spec.MODELS])
     long = _long(spark, data_dir)
     # One row of SDs: a bounded broadcast.
-    joined = long.crossJoin(F.broadcast(sds))
+    joined = with_one_row(long, sds)
     sd = F.coalesce(*[F.when(F.col("model") == m.name, F.col(f"sd_{m.name}")) for m in spec.MODELS])
     return joined.select(*spec.ROW_KEY, "model", "feature", "phi", (F.lit(10.0) * F.col("phi") / sd).alias("points"))
 

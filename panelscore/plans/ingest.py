@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import spec
-from ..functions.columns import display_name, match_name, reverse_name, sample_weight as weight_of
+from ..functions.columns import display_name, match_name, reverse_name, with_one_row
+from ..functions.columns import sample_weight as weight_of
 from ..sources import panel
 from ..workspace import table_path
 from . import stages
@@ -53,7 +54,7 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = stages.clean(spark, data_dir)
     means = clean.agg(*[F.avg(f).alias(f"_m_{f}") for f in spec.FEATURES])
     # One row of means: a bounded broadcast.
-    joined = clean.crossJoin(F.broadcast(means))
+    joined = with_one_row(clean, means)
     x = F.array(*[F.coalesce(F.col(f), F.col(f"_m_{f}"), F.lit(0.0)) for f in spec.FEATURES])
     n_imputed = sum((F.col(f).isNull().cast("int") for f in spec.FEATURES), F.lit(0))
     return joined.select(*spec.ROW_KEY, x.alias("x"), n_imputed.cast("int").alias("n_imputed"))
