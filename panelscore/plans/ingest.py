@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..functions.columns import display_name, match_name, reverse_name, with_one_row
 from ..functions.columns import sample_weight as weight_of
+from ..operators.snapshot import committed_versions, merge_batch, read_current
 from ..sources import panel
+from ..streaming.latest import run_until_caught_up
 from ..workspace import table_path
 from . import stages
 
@@ -66,27 +68,17 @@ def panel_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     Each batch merges into the versioned target keyed by (id, year, side); the
     merge is idempotent, so the final table equals one merge of all rows.
     """
-    from ..operators.snapshot import merge_batch, read_current
-
     clean = stages.clean(spark, data_dir)
     target = table_path(spark, data_dir, "panel_latest")
     load_years = [r[0] for r in clean.select(F.year("loaded_at")).distinct().orderBy(1).collect()]
-    base = max(committed_or_none(spark, target), default=-1) + 1
+    base = max(committed_versions(spark, target), default=-1) + 1
     for i, y in enumerate(load_years):
         merge_batch(clean.where(F.year("loaded_at") == y), target, version=base + i)
     return read_current(spark, target, panel.CLEAN_SCHEMA)
 
 
-def committed_or_none(spark: SparkSession, target: str) -> list[int]:
-    from ..operators.snapshot import committed_versions
-
-    return committed_versions(spark, target)
-
-
 def panel_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw panel into a latest-row table with checkpointed, restartable progress."""
-    from ..streaming.latest import run_until_caught_up
-
     target = table_path(spark, data_dir, "panel_stream_latest")
     checkpoint = table_path(spark, data_dir, "panel_stream_latest_checkpoint")
     out = run_until_caught_up(spark, data_dir, target, checkpoint, file_pattern="swing_panel.parquet")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions.columns import null_safe_clamp
-from ..operators import cohort
+from ..operators import attribution, cohort
 from ..operators.ensemble import phi_column
 from ..operators.ranking import attach_counts, value_counts
 from ..operators.similarity import approx_nearest, cosine, nearest
+from ..sources import bios
 from ..workspace import read_table
 from . import explain, reports, stages
 
-SIM = list(spec.SIMILARITY_FEATURES)
 NEIGHBOR_COLUMNS = (
     "rank",
     "neighbor_id",
@@ -402,15 +402,11 @@ def compare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_page(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything on the hitter page for each card request, one nested row per request."""
-    from ..sources import bios
-
     cards = reports.entity_card(spark, data_dir)
     resolved = reports.resolve_cards(spark, data_dir)
     profile = bios.flatten_latest(read_table(spark, data_dir, "player_bios"))
     bio = profile.select("id", F.struct(*[c for c in profile.columns if c != "id"]).alias("bio"))
     wide = explain._enriched_explained(spark, data_dir)
-    from ..operators import attribution
-
     top = attribution.top_features(
         wide.join(resolved.select("row_id").distinct(), "row_id", "left_semi"), ["row_id"], ["swing_index"], 8
     )

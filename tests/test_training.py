@@ -26,7 +26,7 @@ def test_fit_save_reload_predicts_the_same(spark, data_dir, scratch):
     diff = a.join(b, ["id", "loaded_at"]).where(F.abs(F.col("a") - F.col("b")) > 1e-12).count()
     assert diff == 0
     preds = train.predict_masked(train.training_rows(clean, m).drop("_w"), {x.name: model for x in spec.MODELS}, [m])
-    r2 = evaluate.r2_table(evaluate._by_model(preds.withColumns({p: F.lit(None).cast("double") for p in spec.PREDICTION_COLUMNS if p != m.prediction})))
+    r2 = evaluate.r2_table(evaluate.rows_by_model(preds.withColumns({p: F.lit(None).cast("double") for p in spec.PREDICTION_COLUMNS if p != m.prediction})))
     got = {r["model"]: r for r in r2.collect()}
     assert got[m.name]["r2_weighted"] > 0.3
 
