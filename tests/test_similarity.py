@@ -29,7 +29,7 @@ def test_blocked_search_equals_brute_force(spark):
     df = spark.createDataFrame(rows, "id long, year int, z array<double>")
     q = df.select(F.col("id").alias("qid"), "year", "z")
     c = df.select(F.col("id").alias("cid"), "year", "z")
-    got = nearest(q, c, "year", k=5, block_size=37).collect()
+    got = nearest(q, c, "year", k=5, block_size=37, candidate_block_size=23).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.qid, []).append((r.rank, r.cid))
