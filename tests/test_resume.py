@@ -1,0 +1,23 @@
+"""Chunked training: a stopped and resumed run equals an uninterrupted one."""
+
+from pyspark.sql import functions as F
+
+from panelscore import spec
+from panelscore.operators import train
+from panelscore.plans import stages
+
+
+def test_stop_and_resume_matches_uninterrupted(spark, small_dir, scratch):
+    clean = stages.clean(spark, small_dir)
+    m = spec.MODELS[0]
+    settings = train.BoostSettings(rounds=11, learning_rate=0.1)
+    whole = train.fit_chunked(clean, m, settings, f"{scratch}/state_whole", chunk_rounds=4)
+    state = f"{scratch}/state_resumed"
+    saved = train.fit_chunked(clean, m, settings, state, chunk_rounds=4, stop_after=6)
+    assert len(saved) == 1  # the chunk holding round 6 was lost in the stop
+    resumed = train.fit_chunked(clean, m, settings, state, chunk_rounds=4)
+    assert [train.rounds_of(c) for c in resumed] == [4, 4, 3]
+    rows = train.training_rows(clean, m).drop("_w")
+    both = train.predict_chunked(train.predict_chunked(rows, whole, "pa_"), resumed, "pb_")
+    assert both.count() == rows.count()
+    assert both.where(F.abs(F.col("pa_") - F.col("pb_")) > 1e-9 * F.abs(F.col("pa_"))).count() == 0
