@@ -37,7 +37,8 @@ def materialise(spark: SparkSession, data_dir: str, name: str, build, partition_
     with _LOCK:
         path = _WRITTEN.get(key)
         if path is None:
-            path = table_path(spark, data_dir, f"stages/{name}")
+            # One folder per session: a run never rewrites another run's stages.
+            path = table_path(spark, data_dir, f"stages/{spark.sparkContext.applicationId}/{name}")
             df = build()
             writer = df.write.mode("overwrite")
             if partition_by:
