@@ -164,6 +164,8 @@ def attribution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         desc_timestamp("loaded_at", "t"),
         *asc_nulls_first("side", "side"),
         *asc_nulls_last("swing_index", "swing_index"),
+        *asc_nulls_last("contact_index", "contact_index"),
+        *asc_nulls_last("power_index", "power_index"),
         F.col("row_id").alias("row_id"),
         F.col(phi_column("swing_index")).alias("phi"),
     )
