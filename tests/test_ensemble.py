@@ -129,3 +129,25 @@ def test_broken_trees_stay_additive(spark, odd_dir):
     for r in wide:
         for m in ens.models:
             assert math.isclose(ens.base_value(m) + sum(r[f"phi_{m}"]), r[f"p_{m}"], abs_tol=1e-9)
+
+
+def test_explain_panel_matches_brute_force_on_panel_rows(spark, small_dir):
+    from panelscore.plans import explain
+
+    ens = load_ensemble(spark.read.parquet(f"{small_dir}/tree_nodes.parquet"))
+    long = explain.explain_panel(spark, small_dir)
+    sample = long.select("id", "year", "side", "loaded_at").distinct().orderBy("id", "year", "loaded_at").limit(15)
+    rows = long.join(sample, ["id", "year", "side", "loaded_at"], "left_semi").collect()
+    by_row = {}
+    for r in rows:
+        key = (r["id"], r["year"], r["side"], r["loaded_at"], r["model"])
+        by_row.setdefault(key, {})[r["feature"]] = (r["value"], r["phi"], r["base_value"], r["prediction"])
+    assert by_row
+    for (_, _, _, _, model), feats in by_row.items():
+        x = [feats[f][0] for f in spec.FEATURES]
+        want = sum(brute_force(t, x) for t in ens.trees[model])
+        got = [feats[f][1] for f in spec.FEATURES]
+        assert np.allclose(got, want, atol=1e-12)
+        base, pred = feats[spec.FEATURES[0]][2], feats[spec.FEATURES[0]][3]
+        assert math.isclose(base, ens.base_value(model), abs_tol=1e-12)
+        assert math.isclose(pred, sum(expected_value(t, x, set(range(11))) for t in ens.trees[model]), abs_tol=1e-12)
