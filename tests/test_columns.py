@@ -26,6 +26,7 @@ def test_sample_weight(spark):
 
 
 def test_names(spark):
+    # Made-up names, padded and with suffixes, for the three name forms.
     df = spark.createDataFrame([("Doe, Jo, Jr.",), ("  Ann   Lee\t",), (None,), ("Roe,  Al ",)], "n string")
     rows = df.select(C.match_name("n"), C.display_name("n"), C.reverse_name("n")).collect()
     assert tuple(rows[0]) == ("Jo, Jr. Doe", "Jo, Jr. Doe", "Jr. Jo Doe")
