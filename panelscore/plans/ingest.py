@@ -79,7 +79,18 @@ def panel_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw panel into a latest-row table with checkpointed, restartable progress."""
-    target = table_path(spark, data_dir, "panel_stream_latest")
-    checkpoint = table_path(spark, data_dir, "panel_stream_latest_checkpoint")
+    # Progress is tied to the input file as it is now: a replaced file starts a new stream.
+    stamp = _file_stamp(spark, f"{data_dir.rstrip('/')}/swing_panel.parquet")
+    target = table_path(spark, data_dir, f"panel_stream_latest/{stamp}")
+    checkpoint = table_path(spark, data_dir, f"panel_stream_latest_checkpoint/{stamp}")
     out = run_until_caught_up(spark, data_dir, target, checkpoint, file_pattern="swing_panel.parquet")
     return out.select(*spec.CLEAN_COLUMNS)
+
+
+def _file_stamp(spark: SparkSession, path: str) -> str:
+    """Size and modification time of a file or folder, as a folder name."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    summary = fs.getContentSummary(p)
+    return f"len{summary.getLength()}-mtime{fs.getFileStatus(p).getModificationTime()}"
