@@ -39,3 +39,20 @@ def test_equal_features_give_equal_predictions(spark, data_dir):
     twice = rows.unionByName(rows.withColumn(m.target, F.lit(0.0)))
     out = model.transform(twice).groupBy("id", "loaded_at").agg(F.countDistinct(m.prediction).alias("n"))
     assert out.where("n > 1").count() == 0
+
+
+def test_trained_trees_explain_their_own_predictions(spark, small_dir, scratch):
+    from panelscore.operators.ensemble import load_ensemble, with_shap
+
+    clean = stages.clean(spark, small_dir)
+    m = spec.MODELS[2]
+    model = train.fit(clean, m, train.BoostSettings(rounds=6, learning_rate=0.1))
+    path = f"{scratch}/model_for_shap"
+    train.save(model, path)
+    ens = load_ensemble(train.node_table(spark, path, m.name), max_nodes=500_000)
+    rows = train.training_rows(clean, m).drop("_w")
+    scored = model.transform(rows).drop(train.FEATURES_COL).select(*spec.FEATURES, m.prediction)
+    got = with_shap(scored, ens, [m.name]).collect()
+    base = ens.base_value(m.name)
+    for r in got:
+        assert math.isclose(base + sum(r[f"phi_{m.name}"]), r[m.prediction], rel_tol=1e-9, abs_tol=1e-9)
