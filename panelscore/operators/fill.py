@@ -66,8 +66,10 @@ def fill_gaps(
     for c in cols:
         known = F.when(F.col(c).isNotNull(), F.struct(*order_struct, F.col(c).alias("v")))
         aggs += [F.min(known).getField("v").alias(f"_first_{c}"), F.max(known).getField("v").alias(f"_last_{c}")]
-    # Grouped from the windowed rows, which are already partitioned by segment.
-    segments = rows.groupBy(*seg).agg(*aggs)
+    # Aggregated from the input, combined map-side: only segment rows are shuffled,
+    # and the windowed rows are not computed a second time for this branch.
+    keyed = df.withColumns({"_sk": _side_key(side), "_hour": F.date_trunc("hour", F.col(loaded_at))})
+    segments = keyed.groupBy(*seg).agg(*aggs)
     w_ent = Window.partitionBy(entity).orderBy(period, "_sk", "_hour")
     carried = segments
     for c in cols:

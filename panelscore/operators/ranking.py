@@ -61,16 +61,11 @@ def value_counts(
         .groupBy(*g, "_b", v, "n_group")
         .agg(F.sum(w).cast("long").alias("_c"))
     )
-    in_bucket = Window.partitionBy(*g, "_b")
-    counted = distinct.withColumns(
-        {
-            "_in": F.coalesce(
-                F.sum("_c").over(in_bucket.orderBy(v).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-            "_bt": F.sum("_c").over(in_bucket),
-        }
-    )
-    totals = counted.select(*g, "_b", "_bt").distinct()
+    in_bucket = Window.partitionBy(*g, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
+    counted = distinct.withColumn("_in", F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
+    # Bucket totals from the distinct values (combined map-side), so the sorted
+    # window above runs once.
+    totals = distinct.groupBy(*g, "_b").agg(F.sum("_c").alias("_bt"))
     offsets = totals.withColumn(
         "_off",
         F.coalesce(
