@@ -13,10 +13,15 @@ from pyspark.sql import functions as F
 
 from ..workspace import read_table, table_path
 from .bpe import encode_texts
+from .decontaminate import contaminated
 from .exact import exact_duplicates
 from .language import fit_languages, predict_language
+from .licenses import license_notices
+from .lines import repeated_lines, without_lines
 from .simhash import near_duplicates
+from .suffixes import remove_repeats
 from .tokens import read_tokens, write_tokens
+from .toxicity import fit_severity, predict_severity
 
 
 def default_tokenizer() -> str:
@@ -56,3 +61,59 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = table_path(spark, data_dir, f"token_files/{uuid.uuid4().hex}")
     write_tokens(read_table(spark, data_dir, "documents"), folder, default_tokenizer(), end_id=0)
     return read_tokens(spark, folder, with_ids=False).withColumnRenamed("id", "doc_id")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a passage of a benchmark item, with the item."""
+    return contaminated(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices of every document: counts and places of fixed phrases, and the labels found.
+
+    ``score`` tells how specific the longest notice is: its words over two more than its words.
+    """
+    found = license_notices(read_table(spark, data_dir, "documents"))
+    names = lambda notices: F.transform(notices, lambda notice: notice["label"])
+    joined = lambda labels: F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+    starts = F.transform("phrases", lambda phrase: phrase["start"].cast("long"))
+    longest = F.coalesce(F.array_max(F.transform(F.concat("phrases", "notices"), lambda notice: notice["end"] - notice["start"])), F.lit(0))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        joined(names("phrases")).alias("base_labels"),
+        joined(F.concat(names("phrases"), names("notices"))).alias("labels"),
+        (longest / (longest + 2)).alias("score"),
+    )
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected severity of every document, learned from the labels of two thirds of them.
+
+    The labels only tell toxic from clean. A first model of the two splits the toxic texts into grade 1
+    and, where several words speak for it so that it is all but certain, grade 2.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("grade"))
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    certain = predict_severity(labelled, fit_severity(labelled)).where(F.col("toxicity") > 0.999).select("doc_id").distinct()
+    graded = labelled.join(certain.withColumn("certain", F.lit(1)), "doc_id", "left")
+    return predict_severity(docs, fit_severity(graded.withColumn("grade", F.col("grade") * (1 + F.coalesce("certain", F.lit(0))))))
+
+
+def document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of every document before and after those that repeat an earlier document are deleted."""
+    count = lambda text: F.when(F.length(text) > 0, F.size(F.split(text, "\n"))).otherwise(0)
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", count("text").alias("n_lines"))
+    kept = without_lines(docs, repeated_lines(docs))
+    return kept.select("doc_id", "n_lines", count("text").alias("n_kept"), F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of every document that are left without strings of 100 bytes that begin earlier in the corpus."""
+    found = remove_repeats(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+    return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
