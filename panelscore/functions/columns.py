@@ -40,7 +40,8 @@ def truncated_number(c: str | Column, type_name: str = "bigint") -> Column:
     ``'20 24'`` and ``'NaN'`` give null, as does a value out of range.
     """
     s = strip(c)
-    return F.when(s.rlike(_DECIMAL), s.try_cast("decimal(38,9)").try_cast(type_name))
+    whole = F.regexp_extract(s, r"^([+-]?[0-9]*)", 1)
+    return F.when(s.rlike(_DECIMAL), F.when(whole.isin("", "+", "-"), "0").otherwise(whole).try_cast(type_name))
 
 
 def finite_or_null(c: str | Column) -> Column:

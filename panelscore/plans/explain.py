@@ -122,7 +122,7 @@ def attribution_index_points(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row of SDs: a bounded broadcast.
     joined = with_one_row(long, sds)
     sd = F.coalesce(*[F.when(F.col("model") == m.name, F.col(f"sd_{m.name}")) for m in spec.MODELS])
-    return joined.select(*spec.ROW_KEY, "model", "feature", "phi", (F.lit(10.0) * F.col("phi") / sd).alias("points"))
+    return joined.select(*spec.ROW_KEY, "model", "feature", "phi", F.try_divide(F.lit(10.0) * F.col("phi"), sd).alias("points"))
 
 
 def _enriched_explained(spark: SparkSession, data_dir: str) -> DataFrame:

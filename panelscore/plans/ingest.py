@@ -11,7 +11,7 @@ from ..functions.columns import sample_weight as weight_of
 from ..operators.snapshot import committed_versions, merge_batch, read_current
 from ..sources import panel
 from ..streaming.latest import run_until_caught_up
-from ..workspace import table_path
+from ..workspace import input_stamp, table_path
 from . import stages
 
 
@@ -69,7 +69,7 @@ def panel_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     merge is idempotent, so the final table equals one merge of all rows.
     """
     clean = stages.clean(spark, data_dir)
-    target = table_path(spark, data_dir, "panel_latest")
+    target = table_path(spark, data_dir, f"panel_latest/{input_stamp(spark, data_dir)}")
     load_years = [r[0] for r in clean.select(F.year("loaded_at")).distinct().orderBy(1).collect()]
     base = max(committed_versions(spark, target), default=-1) + 1
     for i, y in enumerate(load_years):
@@ -80,13 +80,21 @@ def panel_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw panel into a latest-row table with checkpointed, restartable progress."""
     # Progress is tied to the input file as it is now: a replaced file starts a new stream.
-    stamp = _file_stamp(spark, f"{data_dir.rstrip('/')}/swing_panel.parquet")
+    table = f"{data_dir.rstrip('/')}/swing_panel.parquet"
+    stamp = _file_stamp(spark, table)
     target = table_path(spark, data_dir, f"panel_stream_latest/{stamp}")
     checkpoint = table_path(spark, data_dir, f"panel_stream_latest_checkpoint/{stamp}")
-    out = run_until_caught_up(spark, data_dir, target, checkpoint, file_pattern="swing_panel.parquet")
+    # A table is one file among others in the folder, or a folder of part files.
+    where = {"source": table} if _is_folder(spark, table) else {"source": data_dir, "file_pattern": "swing_panel.parquet"}
+    out = run_until_caught_up(spark, target=target, checkpoint=checkpoint, **where)
     return out.select(*spec.CLEAN_COLUMNS)
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def _file_stamp(spark: SparkSession, path: str) -> str:
     """Size and modification time of a file or folder, as a folder name."""
     jvm = spark.sparkContext._jvm

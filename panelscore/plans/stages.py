@@ -19,16 +19,16 @@ from ..operators.ensemble import Ensemble, load_ensemble
 from ..operators.fill import fill_gaps
 from ..operators.score import score_with_ensemble
 from ..sources import panel
-from ..workspace import read_table, table_path
+from ..workspace import input_stamp, read_table, table_path
 
 _LOCK = threading.RLock()
 _WRITTEN: dict[tuple[str, str, str], str] = {}
-_ENSEMBLES: dict[tuple[str, str], Ensemble] = {}
+_ENSEMBLES: dict[tuple[str, str, str], Ensemble] = {}
 _FEATURES: dict[tuple[str, str, str], list[str]] = {}
 
 
 def _key(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str, str]:
-    return (spark.sparkContext.applicationId, data_dir, name)
+    return (spark.sparkContext.applicationId, f"{data_dir}:{input_stamp(spark, data_dir)}", name)
 
 
 def materialise(spark: SparkSession, data_dir: str, name: str, build, partition_by: str | None = None) -> DataFrame:
@@ -38,7 +38,7 @@ def materialise(spark: SparkSession, data_dir: str, name: str, build, partition_
         path = _WRITTEN.get(key)
         if path is None:
             # One folder per session: a run never rewrites another run's stages.
-            path = table_path(spark, data_dir, f"stages/{spark.sparkContext.applicationId}/{name}")
+            path = table_path(spark, data_dir, f"stages/{spark.sparkContext.applicationId}/{input_stamp(spark, data_dir)}/{name}")
             df = build()
             writer = df.write.mode("overwrite")
             if partition_by:
@@ -51,7 +51,7 @@ def materialise(spark: SparkSession, data_dir: str, name: str, build, partition_
 
 def ensemble(spark: SparkSession, data_dir: str) -> Ensemble:
     """The fixed ensembles of ``tree_nodes``, loaded to the driver once (size-checked)."""
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = _key(spark, data_dir, "tree_nodes")
     with _LOCK:
         if key not in _ENSEMBLES:
             _ENSEMBLES[key] = load_ensemble(read_table(spark, data_dir, "tree_nodes"))

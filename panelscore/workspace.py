@@ -53,6 +53,14 @@ def dataset_tag(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
+def input_stamp(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a table in the folder is replaced; results derived from the inputs are kept under it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = [(f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in fs.listStatus(path)]
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:12]
+
+
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Output location of table ``name`` derived from the inputs in ``data_dir``."""
     return f"{output_root(spark)}/{dataset_tag(data_dir)}/{name}"

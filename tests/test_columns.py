@@ -41,3 +41,10 @@ def test_half_even_rounding(spark):
 
 def test_clamp_keeps_null(spark):
     assert one(spark, [-1.0, 0.5, 3.0, None], "x double", C.null_safe_clamp("x", 0.0, 1.0)) == [0.0, 0.5, 1.0, None]
+
+
+def test_long_fractions_are_cut_off(spark):
+    from panelscore.functions.columns import truncated_number
+
+    df = spark.createDataFrame([("2024.9999999999",), (".5",), ("-0.7",), ("-3.99999999999",), ("99999999999999999999",)], "s string")
+    assert [r[0] for r in df.select(truncated_number("s")).collect()] == [2024, 0, 0, -3, None]

@@ -11,13 +11,14 @@ from panelscore.sources import bios
 
 def test_canonical_columns_rename_and_check(spark):
     df = spark.createDataFrame([(1, " Doe,  Jo ", 30.0, "AAA", 101.0, 99.0, 98.0)],
-                               "id long, name string, AGE double, team string, Swing_Plus double, hitskillplus double, ImpactPlus double")
-    out = report.canonical_columns(df)
+                               "id long, name string, AGE double, team string, first double, SECOND double, power_index double")
+    more = {"swing_index": ("first",), "contact_index": ("missing", "second")}
+    out = report.canonical_columns(df, more)
     assert set(out.columns) >= {"Name", "Age", "Team", "swing_index", "contact_index", "power_index"}
     assert "name" not in out.columns
     assert out.first()["Name"] == "Jo Doe"
     with pytest.raises(report.MissingColumnsError) as err:
-        report.canonical_columns(df.drop("AGE", "ImpactPlus"))
+        report.canonical_columns(df.drop("AGE", "power_index"), more)
     assert err.value.missing == ["Age", "power_index"]
 
 
@@ -75,3 +76,9 @@ def test_compare_and_player_pages_are_whole(spark, small_dir):
     pages = similarity.player_page(spark, small_dir).collect()
     assert pages and all(len(r["top_contributions"]) == 8 for r in pages)
     assert all(r["neighbors"] is None or len(r["neighbors"]) <= 10 for r in pages)
+
+
+def test_filters_of_absent_columns_are_skipped(spark):
+    df = spark.createDataFrame([(1, 2024, 9), (2, 2025, 9), (3, None, 9)], "id long, year int, swings_competitive int")
+    assert [r.id for r in report.cohort_filter(df).collect()] == [2]
+    assert report.cohort_filter(df.drop("year")).count() == 3

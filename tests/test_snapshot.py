@@ -41,3 +41,15 @@ def test_stream_survives_stop_and_restart(spark, data_dir, scratch):
     assert rows(again) == expected
     # A third start with nothing new changes nothing.
     assert rows(run_until_caught_up(spark, source, target, ck)) == expected
+
+
+def test_jobs_follow_a_changed_input(spark, small_dir, scratch):
+    from panelscore.plans import ingest
+
+    folder = f"{scratch}/changing_input"
+    panel = spark.read.parquet(f"{small_dir}/swing_panel.parquet").cache()
+    for rows in (panel, panel.where("year = '2024'")):
+        rows.repartition(3).write.mode("overwrite").parquet(f"{folder}/swing_panel.parquet")
+        keys = ingest.ingest_panel(spark, folder).select("id", "year", "side").distinct().count()
+        assert ingest.panel_snapshot_merge(spark, folder).count() == keys
+        assert ingest.panel_stream_latest(spark, folder).count() == keys
