@@ -15,14 +15,12 @@ from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions.columns import null_safe_clamp, with_one_row
-from .ensemble import Ensemble, phi_column, prediction_column, with_shap
+from .ensemble import Ensemble, phi_column, with_shap
 
 
 def explain_wide(df: DataFrame, ensemble: Ensemble, models: Sequence[str] | None = None) -> DataFrame:
     """Rows with ``phi_<model>`` arrays and ``pred_<model>`` (sum of reached leaves)."""
-    models = list(models or ensemble.models)
-    wide = with_shap(df, ensemble, models)
-    return wide.withColumns({f"pred_{m}": prediction_column(ensemble, m) for m in models})
+    return with_shap(df, ensemble, list(models or ensemble.models))
 
 
 def explain_long(

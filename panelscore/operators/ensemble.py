@@ -10,27 +10,29 @@ a leaf without a value gives nothing.
 ``cover`` is the training weight reaching the node. A model's prediction is
 the sum over its trees of the leaf reached from node 0.
 
-Scoring compiles each tree into a nested ``CASE`` expression, so predictions
-run inside whole-stage code generation with no Python. Only the model (a few
-hundred to a few hundred thousand nodes) is brought to the driver; its size is
-checked before compiling.
+Scoring walks the trees over Arrow batches: each node splits the batch's row
+numbers in two, so a tree costs a few vectorised steps whatever the number of
+trees in the model. Only the model is brought to the driver; its size depends
+on how it was trained, not on the rows to score.
 
 Attributions are the exact Shapley values of the game ``v(S)`` = expected tree
 output when only the features in ``S`` are known, where a split on an unknown
 feature weights both branches by their cover shares (path-dependent TreeSHAP,
 Lundberg, Erion and Lee, 2018). Each leaf contributes a product game over the
-distinct features on its path; its Shapley values follow from the elementary
-symmetric polynomials of the per-feature "one" and "zero" fractions. The
-kernel runs over Arrow batches, vectorised across rows.
+distinct features on its path. A row matters to a leaf only through which of
+these features satisfy the path, so the Shapley values are computed once per
+leaf and combination, and rows look them up. They are integrals of polynomials
+over the share of known features, which a short Gauss-Legendre sum gives
+exactly.
 """
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass, field
+from functools import cache
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from .. import spec
@@ -50,9 +52,6 @@ NODE_SCHEMA = T.StructType(
 )
 NODE_COLUMNS = tuple(f.name for f in NODE_SCHEMA.fields)
 
-# Above this many nodes a model is too large to compile into one expression.
-MAX_EXPRESSION_NODES = 200_000
-
 
 @dataclass
 class Node:
@@ -129,14 +128,10 @@ class Ensemble:
         return total
 
 
-def load_ensemble(nodes: DataFrame, features=spec.FEATURES, max_nodes: int = MAX_EXPRESSION_NODES) -> Ensemble:
-    """Bring a node table to the driver as an :class:`Ensemble`, checking its size first."""
-    distinct = nodes.select(*NODE_COLUMNS).distinct()
-    n = distinct.count()
-    if n > max_nodes:
-        raise ValueError(f"node table has {n} nodes, more than the {max_nodes} this scorer compiles")
+def load_ensemble(nodes: DataFrame, features=spec.FEATURES) -> Ensemble:
+    """Bring a node table to the driver as an :class:`Ensemble`."""
     trees: dict[str, dict[int, dict[int, Node]]] = {}
-    for r in distinct.collect():
+    for r in nodes.select(*NODE_COLUMNS).distinct().collect():
         trees.setdefault(r["model"], {}).setdefault(r["tree_id"], {})[r["node_id"]] = Node(
             r["feature"], r["threshold"], r["left_id"], r["right_id"], r["leaf_value"], r["cover"]
         )
@@ -146,33 +141,29 @@ def load_ensemble(nodes: DataFrame, features=spec.FEATURES, max_nodes: int = MAX
     return Ensemble(ordered, tuple(features))
 
 
-def _node_expression(tree: Tree, node: Node, depth: int = 0) -> Column:
-    # A path longer than the tree has nodes can only come from a cycle: it reaches nothing.
-    if depth > len(tree.nodes):
-        return F.lit(0.0)
-    if node.is_leaf:
-        return F.lit(float(node.value) if node.value is not None else 0.0)
-    if node.is_pass_through:
-        return _node_expression(tree, child(tree, node, "right"), depth + 1)
-    return F.when(
-        F.col(node.feature) <= F.lit(float(node.threshold)),
-        _node_expression(tree, child(tree, node, "left"), depth + 1),
-    ).otherwise(_node_expression(tree, child(tree, node, "right"), depth + 1))
-
-
-def _tree_expression(tree: Tree) -> Column:
-    root = tree.nodes.get(0)
-    return F.lit(0.0) if root is None else _node_expression(tree, root)
-
-
-def prediction_column(ensemble: Ensemble, model: str) -> Column:
-    """Sum of the reached leaves of every tree of ``model``, as one native expression."""
-    trees = ensemble.trees[model]
-    if not trees:
-        return F.lit(0.0)
-    total = _tree_expression(trees[0])
-    for t in trees[1:]:
-        total = total + _tree_expression(t)
+def predict_matrix(trees: list[Tree], x, features=spec.FEATURES):
+    """Sum of the reached leaves of ``trees``, added in tree order, for the rows of ``x`` (n × features)."""
+    import numpy as np
+
+    position = {f: i for i, f in enumerate(features)}
+    columns = np.ascontiguousarray(x.T)
+    total = np.zeros(x.shape[0])
+    everyone = np.arange(x.shape[0])
+    for tree in trees:
+        pending = [(tree.nodes[0], everyone, 0)] if 0 in tree.nodes else []
+        while pending:
+            node, rows, depth = pending.pop()
+            # A path longer than the tree has nodes can only come from a cycle: it reaches nothing.
+            if depth > len(tree.nodes) or not len(rows):
+                continue
+            if node.is_leaf:
+                total[rows] += node.value or 0.0
+            elif node.is_pass_through:
+                pending.append((child(tree, node, "right"), rows, depth + 1))
+            else:
+                left = columns[position[node.feature]][rows] <= node.threshold
+                pending.append((child(tree, node, "left"), rows[left], depth + 1))
+                pending.append((child(tree, node, "right"), rows[~left], depth + 1))
     return total
 
 
@@ -215,51 +206,87 @@ def _tree_leaves(tree: Tree, features: tuple[str, ...]) -> list[Leaf]:
     return out
 
 
-def _shapley_weights(d: int) -> list[float]:
-    """w_k = k! (d - k - 1)! / d! for subsets of size k of the other d - 1 features."""
-    return [math.factorial(k) * math.factorial(d - k - 1) / math.factorial(d) for k in range(d)]
+@cache
+def _combinations(d: int):
+    """All ways in which ``d`` features can satisfy a path, and the quadrature that is exact for them."""
+    import numpy as np
+
+    ones = (np.arange(2**d)[:, None] >> np.arange(d)) & 1
+    points, weights = np.polynomial.legendre.leggauss((d + 1) // 2)
+    return ones.astype(float), (points + 1) / 2, weights / 2
+
+
+def _leaf_values(leaf: Leaf):
+    """Shapley values of one leaf: a row per combination of satisfied features, a column per feature."""
+    import numpy as np
+
+    ones, known, weights = _combinations(len(leaf.features))
+    zeros = np.asarray(leaf.zero)
+    factors = ones[:, :, None] * known + zeros[:, None] * (1 - known)
+    others = np.ones_like(factors)
+    others[:, 1:] = np.cumprod(factors[:, :-1], axis=1)
+    others[:, :-1] *= np.cumprod(factors[:, :0:-1], axis=1)[:, ::-1]
+    return leaf.value * (ones - zeros) * (others @ weights)
 
 
 def shap_matrix(leaves: list[Leaf], x, n_features: int):
-    """Exact path-dependent Shapley values for the rows of ``x`` (n × features)."""
+    """Exact path-dependent Shapley values (n × features) and predictions for the rows of ``x``."""
     import numpy as np
 
-    n = x.shape[0]
-    phi = np.zeros((n, n_features))
+    columns = np.ascontiguousarray(x.T)
+    phi = np.zeros((n_features, x.shape[0]))
+    predicted = np.zeros(x.shape[0])
     for leaf in leaves:
-        d = len(leaf.features)
-        if d == 0 or leaf.value == 0.0:
+        if leaf.value == 0.0:
             continue
-        ones = np.empty((n, d))
+        satisfied = np.zeros(x.shape[0], dtype=np.int64)
         for j, f in enumerate(leaf.features):
-            col = x[:, f]
-            ones[:, j] = (col > leaf.lo[j]) & (col <= leaf.hi[j])
-        zeros = np.asarray(leaf.zero)
-        w = _shapley_weights(d)
-        for i in range(d):
-            poly = np.zeros((n, d))
-            poly[:, 0] = 1.0
-            deg = 0
-            for j in range(d):
-                if j == i:
-                    continue
-                # multiply by (z_j + o_j t)
-                nxt = poly[:, : deg + 2].copy()
-                nxt[:, : deg + 1] = poly[:, : deg + 1] * zeros[j]
-                nxt[:, 1 : deg + 2] += poly[:, : deg + 1] * ones[:, j : j + 1]
-                poly[:, : deg + 2] = nxt
-                deg += 1
-            s = poly[:, :d] @ np.asarray(w)
-            phi[:, leaf.features[i]] += leaf.value * (ones[:, i] - zeros[i]) * s
-    return phi
+            satisfied |= ((columns[f] > leaf.lo[j]) & (columns[f] <= leaf.hi[j])).astype(np.int64) << j
+        predicted[satisfied == 2 ** len(leaf.features) - 1] += leaf.value
+        if leaf.features:
+            values = _leaf_values(leaf)
+            for j, f in enumerate(leaf.features):
+                phi[f] += values[satisfied, j]
+    return phi.T, predicted
 
 
 def phi_column(model: str) -> str:
     return f"phi_{model}"
 
 
+def _feature_matrix(batch, features):
+    """The feature columns of an Arrow batch as an n × features matrix; null is NaN."""
+    import numpy as np
+
+    x = np.empty((batch.num_rows, len(features)))
+    for j, f in enumerate(features):
+        x[:, j] = batch.column(f).to_numpy(zero_copy_only=False).astype(float)
+    return x
+
+
+def _append(batch, added: dict):
+    import pyarrow as pa
+
+    return pa.RecordBatch.from_arrays([*batch.columns, *added.values()], names=[*batch.schema.names, *added])
+
+
+def with_predictions(df: DataFrame, ensemble: Ensemble, columns: dict[str, str]) -> DataFrame:
+    """Append each model's prediction under the column that ``columns`` names for it."""
+    import pyarrow as pa
+
+    features = ensemble.features
+    trees = {column: ensemble.trees.get(model, []) for model, column in columns.items()}
+
+    def kernel(batches):
+        for batch in batches:
+            x = _feature_matrix(batch, features)
+            yield _append(batch, {column: pa.array(predict_matrix(ts, x, features)) for column, ts in trees.items()})
+
+    return df.mapInArrow(kernel, T.StructType([*df.schema.fields, *(T.StructField(c, T.DoubleType()) for c in trees)]))
+
+
 def with_shap(df: DataFrame, ensemble: Ensemble, models: list[str] | None = None) -> DataFrame:
-    """Append ``phi_<model>``: the array of Shapley values in feature order, per model.
+    """Append per model ``phi_<model>``, the Shapley values in feature order, and ``pred_<model>``.
 
     Every input column passes through unchanged. Rows must have all model
     features present.
@@ -270,24 +297,20 @@ def with_shap(df: DataFrame, ensemble: Ensemble, models: list[str] | None = None
     models = list(models or ensemble.models)
     features = ensemble.features
     compiled = {m: ensemble.leaves(m) for m in models}
-    n_features = len(features)
 
     def kernel(batches):
         for batch in batches:
-            n = batch.num_rows
-            x = np.empty((n, n_features))
-            for j, f in enumerate(features):
-                x[:, j] = batch.column(f).to_numpy(zero_copy_only=False).astype(float)
-            arrays = list(batch.columns)
-            names = list(batch.schema.names)
-            offsets = pa.array(np.arange(0, (n + 1) * n_features, n_features, dtype=np.int32))
+            x = _feature_matrix(batch, features)
+            offsets = pa.array(np.arange(0, x.size + 1, len(features), dtype=np.int32))
+            added = {}
             for m in models:
-                phi = shap_matrix(compiled[m], x, n_features)
-                arrays.append(pa.ListArray.from_arrays(offsets, pa.array(phi.reshape(-1))))
-                names.append(phi_column(m))
-            yield pa.RecordBatch.from_arrays(arrays, names=names)
-
-    out_schema = T.StructType(
-        list(df.schema.fields) + [T.StructField(phi_column(m), T.ArrayType(T.DoubleType(), False)) for m in models]
-    )
-    return df.mapInArrow(kernel, out_schema)
+                phi, predicted = shap_matrix(compiled[m], x, len(features))
+                added[phi_column(m)] = pa.ListArray.from_arrays(offsets, pa.array(phi.reshape(-1)))
+                added[f"pred_{m}"] = pa.array(predicted)
+            yield _append(batch, added)
+
+    fields = list(df.schema.fields)
+    for m in models:
+        fields.append(T.StructField(phi_column(m), T.ArrayType(T.DoubleType(), False)))
+        fields.append(T.StructField(f"pred_{m}", T.DoubleType()))
+    return df.mapInArrow(kernel, T.StructType(fields))

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import spec
 from ..functions.columns import asc_nulls_first, asc_nulls_last, desc_timestamp, round_half_even, with_one_row
 from ..operators import attribution, report, train
-from ..operators.ensemble import load_ensemble, phi_column
+from ..operators.boost import BoostSettings
+from ..operators.ensemble import phi_column
 from ..workspace import read_table, table_path
 from . import stages, training
 
@@ -188,27 +191,15 @@ def attribution_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_trained_models(
-    spark: SparkSession, data_dir: str, settings: train.BoostSettings = train.BoostSettings()
+    spark: SparkSession, data_dir: str, settings: BoostSettings = BoostSettings()
 ) -> DataFrame:
-    """Shapley contributions of the trained models for every training row of each model.
-
-    The saved MLlib trees are read into node tables and explained with the
-    same kernel as the fixed ensembles; ``prediction`` is the model's own.
-    """
-    paths = training.saved_models(spark, data_dir, settings)
+    """Shapley contributions of the trained models, for each model's training rows; written by model."""
+    ens = training.trained(spark, data_dir, settings)
     clean = stages.clean(spark, data_dir)
     parts = []
     for m in spec.MODELS:
-        nodes = train.node_table(spark, paths[m.name], m.name)
-        ens = load_ensemble(nodes, max_nodes=500_000)
-        rows = train.training_rows(clean, m).drop("_w")
-        scored = train.load(paths[m.name]).transform(rows).drop(train.FEATURES_COL)
-        wide = attribution.explain_wide(scored.select(*spec.ROW_KEY, *spec.FEATURES, m.prediction), ens, [m.name])
-        wide = wide.withColumn(f"pred_{m.name}", F.col(m.prediction))
-        parts.append(attribution.explain_long(wide, ens, spec.ROW_KEY, [m.name]))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+        rows = train.training_rows(clean, m).select(*spec.ROW_KEY, *spec.FEATURES)
+        parts.append(attribution.explain_long(attribution.explain_wide(rows, ens, [m.name]), ens, spec.ROW_KEY, [m.name]))
     path = table_path(spark, data_dir, "attributions_trained")
-    out.write.mode("overwrite").partitionBy("model").parquet(path)
+    reduce(DataFrame.unionByName, parts).write.mode("overwrite").partitionBy("model").parquet(path)
     return spark.read.parquet(path).select(*spec.ROW_KEY, *EXPLAIN_COLUMNS)

@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelscore import spec
-from panelscore.operators.ensemble import Ensemble, Node, Tree, load_ensemble, prediction_column, shap_matrix, with_shap
+from panelscore.operators.ensemble import Ensemble, Node, Tree, load_ensemble, shap_matrix, with_predictions, with_shap
 
 
 def expected_value(tree: Tree, x, known, node_id=0):
@@ -57,7 +57,7 @@ def test_golden_shapley_values():
     x = np.zeros((4, 11))
     x[:, 0] = [0, 0, 1, 1]
     x[:, 1] = [0, 1, 0, 1]
-    phi = shap_matrix(ens.leaves("m"), x, 11)
+    phi, predicted = shap_matrix(ens.leaves("m"), x, 11)
     assert np.allclose(phi[:, 0], [-4.5, -6.5, 6.75, 9.75])
     assert np.allclose(phi[:, 1], [-0.5, 1.5, -1.75, 5.25])
     assert np.allclose(phi[:, 2:], 0)
@@ -89,32 +89,34 @@ def test_kernel_equals_brute_force_on_random_trees():
     trees = [random_tree(rnd, 4, t) for t in range(6)]
     ens = Ensemble({"m": trees})
     x = np.array([[rnd.uniform(-1.5, 1.5) for _ in range(11)] for _ in range(25)])
-    phi = shap_matrix(ens.leaves("m"), x, 11)
+    phi, predicted = shap_matrix(ens.leaves("m"), x, 11)
     for r in range(len(x)):
         want = sum(brute_force(t, x[r]) for t in trees)
         assert np.allclose(phi[r], want, atol=1e-12)
         pred = sum(expected_value(t, x[r], set(range(11))) for t in trees)
         assert math.isclose(ens.base_value("m") + phi[r].sum(), pred, abs_tol=1e-12)
+        assert math.isclose(predicted[r], pred, abs_tol=1e-12)
 
 
 def test_fixed_ensembles_are_additive_on_the_panel(spark, data_dir):
     ens = load_ensemble(spark.read.parquet(f"{data_dir}/tree_nodes.parquet"))
     rows = spark.read.parquet(f"{data_dir}/swing_panel.parquet").select(*spec.FEATURES).dropna().limit(300)
     rows = rows.where(" AND ".join(f"NOT isnan({f}) AND abs({f}) != double('inf')" for f in spec.FEATURES))
-    wide = with_shap(rows, ens).withColumns({f"p_{m}": prediction_column(ens, m) for m in ens.models}).collect()
+    wide = with_predictions(with_shap(rows, ens), ens, {m: f"p_{m}" for m in ens.models}).collect()
     assert wide
     for r in wide:
         for m in ens.models:
             assert math.isclose(ens.base_value(m) + sum(r[f"phi_{m}"]), r[f"p_{m}"], abs_tol=1e-9)
+            assert r[f"pred_{m}"] == r[f"p_{m}"]
 
 
-def test_prediction_expression_matches_tree_walk(spark, data_dir):
+def test_predictions_match_tree_walk(spark, data_dir):
     nodes = spark.read.parquet(f"{data_dir}/tree_nodes.parquet")
     ens = load_ensemble(nodes)
     rnd = random.Random(5)
     pts = [tuple(rnd.uniform(-10, 80) for _ in range(11)) for _ in range(50)]
     df = spark.createDataFrame(pts, ", ".join(f"{f} double" for f in spec.FEATURES))
-    got = [r[0] for r in df.select(prediction_column(ens, "swing_index")).collect()]
+    got = [r["p"] for r in with_predictions(df, ens, {"swing_index": "p"}).collect()]
     for p, g in zip(pts, got):
         want = sum(expected_value(t, p, set(range(11))) for t in ens.trees["swing_index"])
         assert math.isclose(g, want, abs_tol=1e-12)
@@ -125,10 +127,11 @@ def test_broken_trees_stay_additive(spark, odd_dir):
     rnd = random.Random(8)
     pts = [tuple(rnd.uniform(-10, 80) for _ in range(11)) for _ in range(40)]
     df = spark.createDataFrame(pts, ", ".join(f"{f} double" for f in spec.FEATURES))
-    wide = with_shap(df, ens).withColumns({f"p_{m}": prediction_column(ens, m) for m in ens.models}).collect()
+    wide = with_predictions(with_shap(df, ens), ens, {m: f"p_{m}" for m in ens.models}).collect()
     for r in wide:
         for m in ens.models:
             assert math.isclose(ens.base_value(m) + sum(r[f"phi_{m}"]), r[f"p_{m}"], abs_tol=1e-9)
+            assert r[f"pred_{m}"] == r[f"p_{m}"]
 
 
 def test_explain_panel_matches_brute_force_on_panel_rows(spark, small_dir):

@@ -1,58 +1,123 @@
-"""Boosted-tree training on a planted signal: fit quality, weights, save and reload."""
+"""Boosted-tree training: fit quality, weights, several tasks, save and reload, stop and resume."""
 
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from panelscore import spec
 from panelscore.operators import train
-from panelscore.plans import evaluate, stages
+from panelscore.operators.boost import BoostSettings, bin_bounds, boost, grow_trees
+from panelscore.operators.ensemble import NODE_SCHEMA, Ensemble, load_ensemble, with_shap
+from panelscore.operators.score import predict
+from panelscore.plans import stages, training
 
-FEW = train.BoostSettings(rounds=15, learning_rate=0.2)
+FEW = BoostSettings(rounds=15, learning_rate=0.2)
 
 
-def test_fit_save_reload_predicts_the_same(spark, data_dir, scratch):
-    clean = stages.clean(spark, data_dir)
+def test_first_split_equals_a_search_over_all_thresholds():
+    rng = np.random.default_rng(3)
+    x = rng.integers(0, 40, (300, 2)).astype(float)
+    y, w = np.where(x[:, 1] > 17, 2.0, -1.0) + rng.normal(0, 0.5, 300), rng.uniform(0.1, 3, 300)
+    settings = BoostSettings(rounds=1, learning_rate=1.0, leaves=2, feature_fraction=1.0, row_fraction=1.1)
+    root, left, right = grow_trees(x, y, w, [], ("a", "b"), 1, settings)
+
+    def loss(feature, threshold):
+        halves = [x[:, feature] <= threshold, x[:, feature] > threshold]
+        if min(h.sum() for h in halves) < settings.min_rows_per_leaf:
+            return math.inf
+        return sum((w[h] * (y[h] - np.average(y[h], weights=w[h])) ** 2).sum() for h in halves)
+
+    best = min(((loss(f, t), "ab"[f], t) for f in (0, 1) for t in np.unique(x[:, f])), key=lambda c: c[0])
+    assert root[2:4] == best[1:]
+    goes_left = x[:, "ab".index(root[2])] <= root[3]
+    assert math.isclose(left[6], np.average(y[goes_left], weights=w[goes_left]))
+    assert math.isclose(right[6], np.average(y[~goes_left], weights=w[~goes_left]))
+
+
+def test_bins_of_constant_and_tied_values():
+    x = np.column_stack([np.full(50, 7.0), np.repeat([1.0, 2.0], 25)])
+    constant, tied = bin_bounds(x, 255)
+    assert list(constant) == [] and list(tied) == [1.0]
+
+
+def test_no_rows_and_zero_weights_give_trees():
+    none = np.empty((0, 2))
+    assert grow_trees(none, none[:, 0], none[:, 0], [], ("a", "b"), 2, FEW)[0][6] == 0.0
+    x = np.arange(100.0).reshape(50, 2)
+    assert len(grow_trees(x, x[:, 0], np.zeros(50), [], ("a", "b"), 2, FEW)) == 2
+
+
+def test_saved_model_fits_the_panel(spark, data_dir):
+    fit = {r["model"]: r for r in training.train_and_save_models(spark, data_dir, FEW).collect()}
+    assert set(fit) == set(spec.INDEX_COLUMNS)
+    assert all(r["r2_weighted"] > 0.3 for r in fit.values())
+    one = training.train_metric(spark, data_dir, "est_slg", "pa", FEW)
+    assert one.where("prediction IS NULL").count() == 0
+    assert one.count() == train.training_rows(stages.clean(spark, data_dir), spec.ScoreModel("", "est_slg", "pa", "")).count()
+
+
+def test_leaf_values_cover_the_rows_of_all_tasks(spark, data_dir):
     m = spec.MODELS[0]
-    model = train.fit(clean, m, FEW)
-    path = f"{scratch}/model_swing"
-    train.save(model, path)
-    again = train.load(path)
-    assert train.feature_order(again) == list(spec.FEATURES)
-    assert train.rounds_of(again) == 15
-    rows = train.training_rows(clean, m)
-    a = model.transform(rows).select("id", "loaded_at", F.col(m.prediction).alias("a"))
-    b = again.transform(rows).select("id", "loaded_at", F.col(m.prediction).alias("b"))
-    diff = a.join(b, ["id", "loaded_at"]).where(F.abs(F.col("a") - F.col("b")) > 1e-12).count()
-    assert diff == 0
-    preds = train.predict_masked(train.training_rows(clean, m).drop("_w"), {x.name: model for x in spec.MODELS}, [m])
-    r2 = evaluate.r2_table(evaluate.rows_by_model(preds.withColumns({p: F.lit(None).cast("double") for p in spec.PREDICTION_COLUMNS if p != m.prediction})))
-    got = {r["model"]: r for r in r2.collect()}
-    assert got[m.name]["r2_weighted"] > 0.3
-
-
-def test_equal_features_give_equal_predictions(spark, data_dir):
-    clean = stages.clean(spark, data_dir)
-    m = spec.MODELS[1]
-    model = train.fit(clean, m, FEW)
-    rows = train.training_rows(clean, m).limit(50)
-    twice = rows.unionByName(rows.withColumn(m.target, F.lit(0.0)))
-    out = model.transform(twice).groupBy("id", "loaded_at").agg(F.countDistinct(m.prediction).alias("n"))
-    assert out.where("n > 1").count() == 0
+    rows = train.training_rows(stages.clean(spark, data_dir), m)
+    settings = BoostSettings(learning_rate=1.0, rows_per_task=2000, row_fraction=1.1)
+    ens = load_ensemble(boost(rows, m.name, spec.FEATURES, m.target, "_w", [], 1, settings))
+    assert len(ens.trees[m.name][0].nodes) == 61
+    assert math.isclose(ens.trees[m.name][0].nodes[0].cover, rows.agg(F.sum("_w")).first()[0])
+    leaves = predict(rows, ens, [m]).groupBy(F.round(m.prediction, 12).alias("value"))
+    means = leaves.agg((F.sum(F.col(m.target) * F.col("_w")) / F.sum("_w")).alias("mean")).collect()
+    assert len(means) == 31
+    assert all(math.isclose(r["value"], r["mean"], rel_tol=1e-9) for r in means)
 
 
-def test_trained_trees_explain_their_own_predictions(spark, small_dir, scratch):
-    from panelscore.operators.ensemble import load_ensemble, with_shap
+def test_rounds_of_several_tasks_lower_the_error(spark, data_dir):
+    m = spec.MODELS[0]
+    rows = train.training_rows(stages.clean(spark, data_dir), m)
+    settings = BoostSettings(learning_rate=0.3, rows_per_task=2000)
+    ens = load_ensemble(boost(rows, m.name, spec.FEATURES, m.target, "_w", [], 5, settings))
+    error = F.sum(F.col("_w") * (F.col(m.target) - F.col(m.prediction)) ** 2)
+    first = Ensemble({m.name: ens.trees[m.name][:1]})
+    assert predict(rows, ens, [m]).agg(error).first()[0] < 0.8 * predict(rows, first, [m]).agg(error).first()[0]
+
+
+def test_resumed_scores_equal_an_uninterrupted_run(spark, small_dir):
+    settings = BoostSettings(rounds=11, learning_rate=0.1)
+    key = [*spec.ROW_KEY, *spec.FEATURES]
+    values = [*spec.PREDICTION_COLUMNS, *spec.INDEX_COLUMNS]
+    whole = training.score_panel(spark, small_dir, settings).select(*key, *values)
+    resumed = training.resume_training_after_stop(spark, small_dir, settings, save_every=4, stop_round=6)
+    resumed = resumed.select(*key, *values)
+    assert whole.count() == resumed.count() > 0
+    rounded = [[*key, *[F.round(c, 9).alias(c) for c in values]] for _ in range(2)]
+    assert whole.select(*rounded[0]).exceptAll(resumed.select(*rounded[1])).count() == 0
+
+
+def test_a_stop_loses_only_unsaved_rounds(spark, small_dir, scratch):
+    clean = stages.clean(spark, small_dir)
+    m, settings = spec.MODELS[0], BoostSettings(rounds=11)
+    stopped = train.fit(clean, m, settings, f"{scratch}/stopped", save_every=4, stop_after=6)
+    assert len(stopped.trees[m.name]) == 4
+    resumed = train.fit(clean, m, settings, f"{scratch}/stopped", save_every=4)
+    assert [t.tree_id for t in resumed.trees[m.name]] == list(range(11))
+    assert resumed.features == spec.FEATURES
+
 
+def test_trained_trees_explain_their_own_predictions(spark, small_dir, scratch):
     clean = stages.clean(spark, small_dir)
     m = spec.MODELS[2]
-    model = train.fit(clean, m, train.BoostSettings(rounds=6, learning_rate=0.1))
-    path = f"{scratch}/model_for_shap"
-    train.save(model, path)
-    ens = load_ensemble(train.node_table(spark, path, m.name), max_nodes=500_000)
-    rows = train.training_rows(clean, m).drop("_w")
-    scored = model.transform(rows).drop(train.FEATURES_COL).select(*spec.FEATURES, m.prediction)
-    got = with_shap(scored, ens, [m.name]).collect()
-    base = ens.base_value(m.name)
+    ens = train.fit(clean, m, BoostSettings(rounds=6, learning_rate=0.1), f"{scratch}/for_shap")
+    got = with_shap(predict(train.training_rows(clean, m), ens, [m]), ens, [m.name]).collect()
     for r in got:
-        assert math.isclose(base + sum(r[f"phi_{m.name}"]), r[m.prediction], rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(ens.base_value(m.name) + sum(r[f"phi_{m.name}"]), r[m.prediction], rel_tol=1e-9)
+
+
+def test_two_thousand_trees_score_and_explain(spark):
+    splits = [(t, n, *rest) for t in range(2000) for n, *rest in (
+        (0, spec.FEATURES[t % 11], float(t % 7), 1, 2, None, 10.0), (1, None, None, None, None, 1.0, 4.0),
+        (2, None, None, None, None, -1.0, 6.0))]
+    ens = load_ensemble(spark.createDataFrame([("swing_index", *s) for s in splits], NODE_SCHEMA))
+    rows = spark.createDataFrame([tuple(float(i + j) for j in range(11)) for i in range(-5, 5)], list(spec.FEATURES))
+    for r in with_shap(rows, ens).collect():
+        want = sum(1 if r[f] <= t else -1 for _, n, f, t, *_ in splits if n == 0)
+        assert r["pred_swing_index"] == want
+        assert math.isclose(ens.base_value("swing_index") + sum(r["phi_swing_index"]), want, abs_tol=1e-8)
