@@ -39,7 +39,7 @@ def period_scan(panel_years: DataFrame, batting: DataFrame, pitching: DataFrame)
     tagged = batting.withColumns({"source": F.lit("batting"), "priority": F.lit(1)}).unionByName(
         pitching.withColumns({"source": F.lit("pitching"), "priority": F.lit(2)}), allowMissingColumns=True
     )
-    return tagged.join(seasons, "Season", "left_semi").select(*ROSTER_COLUMNS)
+    return tagged.join(F.broadcast(seasons), "Season", "left_semi").select(*ROSTER_COLUMNS)
 
 
 def priority_dedup(roster: DataFrame) -> DataFrame:

@@ -9,12 +9,14 @@ later row in the global entity order (``scope="global"``).
 One entity may hold a large share of all rows (the placeholder id 0 does), so
 no window is partitioned by entity alone:
 
-1. rows are cut into segments of (entity, period, side, load hour), which are
-   contiguous in the order, and filled inside each segment;
-2. each segment's first and last known values form a small table, whose
-   per-entity windows carry values across segments;
+1. rows are sorted into ranges of about equal row counts, which may cut an
+   entity, or rows that are all alike, anywhere; they are filled inside the
+   part of each entity that lies in one range;
+2. the first and last known values of these parts form a small table, whose
+   per-entity windows carry values from part to part;
 3. for the global scope, each entity's first known value is carried backward
-   across entities through id ranges and a table with one row per range.
+   across the entities of its range, and then across ranges, of which there are
+   as many as shuffle partitions.
 """
 
 from __future__ import annotations
@@ -24,12 +26,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_ID_RANGE_BITS = 16
-
-
-def _side_key(side: str) -> F.Column:
-    # Sorts nulls first and never collides with a real value.
-    return F.when(F.col(side).isNull(), F.lit("\u0001")).otherwise(F.concat(F.lit("="), F.col(side)))
+from ..workspace import checkpoint_dir
 
 
 def fill_gaps(
@@ -44,103 +41,52 @@ def fill_gaps(
     """Forward then backward fill of ``fill_cols``; see the module docstring."""
     if scope not in ("entity", "global"):
         raise ValueError("scope must be 'entity' or 'global'")
-    cols = list(fill_cols)
-    seg = [entity, period, "_sk", "_hour"]
-    rows = df.withColumns({"_sk": _side_key(side), "_hour": F.date_trunc("hour", F.col(loaded_at))})
-
-    # Order inside a segment: load time, then the filled columns, nulls first.
-    in_order = [F.col(loaded_at)] + [F.col(c).asc_nulls_first() for c in cols]
-    w_seg = Window.partitionBy(*seg).orderBy(*in_order)
-    fwd = w_seg.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    bwd = w_seg.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    for c in cols:
-        rows = rows.withColumns(
-            {f"_ff_{c}": F.last(c, ignorenulls=True).over(fwd), f"_bf_{c}": F.first(c, ignorenulls=True).over(bwd)}
-        )
+    checkpoint_dir(df.sparkSession)
+    cols, order = list(fill_cols), [period, side, loaded_at, *fill_cols]
+    numbered = df.withColumn("_copy", F.monotonically_increasing_id())
+    # Written once, so that every use below sees the same ranges.
+    rows = numbered.repartitionByRange(entity, *order, "_copy").drop("_copy").withColumn("_range", F.spark_partition_id()).checkpoint()
 
-    # Segment table: first and last known value of each column in segment order.
-    order_struct = [F.col(loaded_at).alias("t")] + [
-        x for c in cols for x in (F.col(c).isNotNull().alias(f"k_{c}"), F.col(c).alias(f"o_{c}"))
-    ]
-    aggs = []
-    for c in cols:
-        known = F.when(F.col(c).isNotNull(), F.struct(*order_struct, F.col(c).alias("v")))
-        aggs += [F.min(known).getField("v").alias(f"_first_{c}"), F.max(known).getField("v").alias(f"_last_{c}")]
-    # Aggregated from the input, combined map-side: only segment rows are shuffled,
-    # and the windowed rows are not computed a second time for this branch.
-    keyed = df.withColumns({"_sk": _side_key(side), "_hour": F.date_trunc("hour", F.col(loaded_at))})
-    segments = keyed.groupBy(*seg).agg(*aggs)
-    w_ent = Window.partitionBy(entity).orderBy(period, "_sk", "_hour")
-    carried = segments
-    for c in cols:
-        carried = carried.withColumns(
-            {
-                f"_prev_{c}": F.last(f"_last_{c}", ignorenulls=True).over(
-                    w_ent.rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                f"_next_{c}": F.first(f"_first_{c}", ignorenulls=True).over(
-                    w_ent.rowsBetween(1, Window.unboundedFollowing)
-                ),
-            }
-        )
+    def known(value: str, *by: str) -> F.Column:
+        """``value`` with what it is ordered by, or null where it is unknown."""
+        return F.when(F.col(value).isNotNull(), F.struct(*[F.col(c).alias(f"by_{c}") for c in by], F.col(value).alias("known")))
 
+    parts = rows.groupBy(entity, "_range").agg(
+        *[F.min(known(c, *order)).getField("known").alias(f"_first_{c}") for c in cols],
+        *[F.max(known(c, *order)).getField("known").alias(f"_last_{c}") for c in cols],
+    )
+    of_entity = Window.partitionBy(entity).orderBy("_range")
+    earlier, later = of_entity.rowsBetween(Window.unboundedPreceding, -1), of_entity.rowsBetween(1, Window.unboundedFollowing)
+    carried = parts.select(
+        entity,
+        "_range",
+        *[F.last(f"_last_{c}", ignorenulls=True).over(earlier).alias(f"_earlier_{c}") for c in cols],
+        *[F.first(f"_first_{c}", ignorenulls=True).over(later).alias(f"_later_{c}") for c in cols],
+    )
     if scope == "global":
-        # First known value of each entity, then of the next entity that has one.
-        ent_first = segments.groupBy(entity).agg(
-            *[
-                F.min(
-                    F.when(
-                        F.col(f"_first_{c}").isNotNull(),
-                        F.struct(F.col(period), F.col("_sk"), F.col("_hour"), F.col(f"_first_{c}").alias("v")),
-                    )
-                )
-                .getField("v")
-                .alias(f"_ef_{c}")
-                for c in cols
-            ]
-        ).withColumn("_range", F.shiftright(F.col(entity), _ID_RANGE_BITS))
-        w_rng = Window.partitionBy("_range").orderBy(entity)
-        ent_first = ent_first.withColumns(
-            {
-                f"_later_{c}": F.first(f"_ef_{c}", ignorenulls=True).over(
-                    w_rng.rowsBetween(1, Window.unboundedFollowing)
-                )
-                for c in cols
-            }
-        )
-        range_first = ent_first.groupBy("_range").agg(
-            *[
-                F.min(F.when(F.col(f"_ef_{c}").isNotNull(), F.struct(F.col(entity), F.col(f"_ef_{c}").alias("v"))))
-                .getField("v")
-                .alias(f"_rf_{c}")
-                for c in cols
-            ]
-        )
-        # One row per id range: small next to the panel.
-        w_all = Window.orderBy("_range").rowsBetween(1, Window.unboundedFollowing)
-        range_next = range_first.select(
-            "_range", *[F.first(f"_rf_{c}", ignorenulls=True).over(w_all).alias(f"_rn_{c}") for c in cols]
-        )
-        cross = ent_first.join(range_next, "_range", "left").select(
-            entity, *[F.coalesce(F.col(f"_later_{c}"), F.col(f"_rn_{c}")).alias(f"_cross_{c}") for c in cols]
-        )
-        carried = carried.join(cross, entity, "left")
+        carried = carried.join(_next_entities(parts, cols, entity, known), entity, "left")
 
-    carried = carried.select(
-        *seg,
-        *[F.col(f"_prev_{c}") for c in cols],
-        *[F.col(f"_next_{c}") for c in cols],
-        *([F.col(f"_cross_{c}") for c in cols] if scope == "global" else []),
+    in_part = Window.partitionBy(entity, "_range").orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    so_far, from_here = in_part.rowsBetween(Window.unboundedPreceding, 0), in_part.rowsBetween(0, Window.unboundedFollowing)
+    near = {f"_back_{c}": F.last(c, ignorenulls=True).over(so_far) for c in cols}
+    near |= {f"_ahead_{c}": F.first(c, ignorenulls=True).over(from_here) for c in cols}
+    sources = ["_back", "_earlier", "_ahead", "_later"] + ["_next"] * (scope == "global")
+    filled = {c: F.coalesce(*[F.col(f"{source}_{c}") for source in sources]) for c in cols}
+    return rows.withColumns(near).join(carried, [entity, "_range"], "left").withColumns(filled).select(*df.columns)
+
+
+def _next_entities(parts: DataFrame, cols: Sequence[str], entity: str, known) -> DataFrame:
+    """Per entity, the first known value of the nearest later entity that has one."""
+    # An entity counts to the last range it lies in, so ranges keep the order of entities.
+    entities = parts.groupBy(entity).agg(
+        F.max("_range").alias("_at"), *[F.min(known(f"_first_{c}", "_range")).getField("known").alias(f"_own_{c}") for c in cols]
+    )
+    following = Window.partitionBy("_at").orderBy(entity).rowsBetween(1, Window.unboundedFollowing)
+    ranges = entities.groupBy("_at").agg(*[F.min(known(f"_own_{c}", entity)).getField("known").alias(f"_of_range_{c}") for c in cols])
+    # One row per range.
+    after = Window.orderBy("_at").rowsBetween(1, Window.unboundedFollowing)
+    beyond = ranges.select("_at", *[F.first(f"_of_range_{c}", ignorenulls=True).over(after).alias(f"_beyond_{c}") for c in cols])
+    inside = entities.select(entity, "_at", *[F.first(f"_own_{c}", ignorenulls=True).over(following).alias(f"_inside_{c}") for c in cols])
+    return inside.join(F.broadcast(beyond), "_at").select(
+        entity, *[F.coalesce(f"_inside_{c}", f"_beyond_{c}").alias(f"_next_{c}") for c in cols]
     )
-    out = rows.join(carried, seg, "left")
-    fills = {}
-    for c in cols:
-        chain = [F.col(c), F.col(f"_ff_{c}"), F.col(f"_prev_{c}"), F.col(f"_bf_{c}"), F.col(f"_next_{c}")]
-        if scope == "global":
-            chain.append(F.col(f"_cross_{c}"))
-        fills[c] = F.coalesce(*chain)
-    out = out.withColumns(fills)
-    drop = ["_sk", "_hour"] + [f"_{p}_{c}" for c in cols for p in ("ff", "bf", "prev", "next")]
-    if scope == "global":
-        drop += [f"_cross_{c}" for c in cols]
-    return out.drop(*drop).select(*df.columns)

@@ -4,9 +4,9 @@ A season is a cohort, and there are only a handful of seasons, so a window
 partitioned by season alone would put a whole season into one task. Instead:
 
 * :func:`value_counts` aggregates each cohort to its distinct values (map-side
-  combined, so a hot value is one row), splits every cohort into equal-width
-  value buckets, takes running sums inside each bucket and adds bucket offsets
-  from a small table of bucket totals. Counts are exact integers.
+  combined, so a hot value is one row), sorts these into ranges of about equal
+  row counts, takes running sums inside each range and adds offsets from a
+  small table of range totals. Counts are exact integers.
 * :func:`top_by_rank` filters ``rank() <= k``, which Spark plans as a partial
   ``WindowGroupLimit`` before the shuffle, so only k rows per group and task
   move.
@@ -22,18 +22,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.columns import with_one_row
 from ..workspace import checkpoint_dir
 
-DEFAULT_BUCKETS = 1024
-
-
 def value_counts(
     df: DataFrame,
     group_cols: Sequence[str],
     value_col: str,
     weight_col: str | None = None,
-    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """One row per group and distinct non-null value with exact order statistics.
 
@@ -42,47 +37,27 @@ def value_counts(
     (weight of all non-null values in the group). Weights default to 1; rows
     of weight 0 act as probes that are counted against but add nothing.
     """
-    g = list(group_cols)
-    v = value_col
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    known = df.where(F.col(v).isNotNull())
-    # One row per group: min, max and total weight, from a map-side combined aggregate.
-    ranges = known.groupBy(*g).agg(
-        F.min(v).alias("_lo"), F.max(v).alias("_hi"), F.sum(w).cast("long").alias("n_group")
-    )
-    x = F.col(v).cast("double")
-    lo, hi = F.col("_lo").cast("double"), F.col("_hi").cast("double")
-    bucket = F.when(
-        hi > lo, F.least(F.floor((x - lo) / (hi - lo) * F.lit(buckets)), F.lit(buckets - 1))
-    ).otherwise(F.lit(0))
-    located = known.join(ranges, g, "inner") if g else with_one_row(known, ranges)
-    distinct = (
-        located.withColumn("_b", bucket.cast("int"))
-        .groupBy(*g, "_b", v, "n_group")
-        .agg(F.sum(w).cast("long").alias("_c"))
-    )
-    in_bucket = Window.partitionBy(*g, "_b").orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
-    counted = distinct.withColumn("_in", F.coalesce(F.sum("_c").over(in_bucket), F.lit(0)))
-    # Bucket totals from the distinct values (combined map-side), so the sorted
-    # window above runs once.
-    totals = distinct.groupBy(*g, "_b").agg(F.sum("_c").alias("_bt"))
-    offsets = totals.withColumn(
-        "_off",
-        F.coalesce(
-            F.sum("_bt").over(
-                (Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0)))
-                .orderBy("_b")
-                .rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).drop("_bt")
-    return counted.join(offsets, [*g, "_b"], "inner").select(
+    g, v = list(group_cols), value_col
+    checkpoint_dir(df.sparkSession)
+    weight = F.col(weight_col) if weight_col else F.lit(1)
+    distinct = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.sum(weight).cast("long").alias("n_equal"))
+    # Written once, so that both uses below see the same ranges.
+    ranged = distinct.repartitionByRange(*g, v).withColumn("_range", F.spark_partition_id()).checkpoint()
+    before = Window.partitionBy(*g, "_range").orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
+    # One row per group and range that meet: at most groups + ranges rows.
+    totals = ranged.groupBy(*g, "_range").agg(F.sum("n_equal").alias("_total"))
+    group = Window.partitionBy(*g)
+    offsets = totals.select(
         *g,
-        v,
-        (F.col("_off") + F.col("_in")).cast("long").alias("n_below"),
-        F.col("_c").alias("n_equal"),
-        F.col("n_group"),
+        "_range",
+        F.coalesce(F.sum("_total").over(group.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_total").over(group).alias("n_group"),
+    )
+    below = F.coalesce(F.sum("n_equal").over(before), F.lit(0))
+    return (
+        ranged.withColumn("_below", below)
+        .join(F.broadcast(offsets), [*g, "_range"])
+        .select(*g, v, (F.col("_offset") + F.col("_below")).alias("n_below"), "n_equal", "n_group")
     )
 
 

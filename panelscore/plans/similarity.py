@@ -53,7 +53,7 @@ def standardize(spark: SparkSession, data_dir: str, scope: str = "season") -> Da
 
 
 def _tie_break():
-    return [F.col("neighbor_id").asc(), F.col("neighbor_side").asc_nulls_first(), F.col("neighbor_loaded_at").asc()]
+    return ["neighbor_id", "neighbor_side", "neighbor_loaded_at"]
 
 
 def _candidates(z: DataFrame) -> DataFrame:
@@ -82,14 +82,11 @@ def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFr
     return _with_shown(found.join(meta, "qid")).select(*spec.ROW_KEY, *NEIGHBOR_COLUMNS)
 
 
-def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10, exact_below: int = 50_000) -> DataFrame:
-    """Approximate same-season neighbours searched in the nearest pivot cells, exact cosines.
-
-    Seasons smaller than ``exact_below`` rows are searched exactly.
-    """
+def approx_nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Approximate same-season neighbours searched in the nearest pivot cells, exact cosines."""
     z = _z(spark, data_dir)
     queries = z.select(F.col("row_id").alias("qid"), "year", "z")
-    found = approx_nearest(queries, _candidates(z), "year", k, tie_break=_tie_break(), exact_below=exact_below)
+    found = approx_nearest(queries, _candidates(z), "year", k, tie_break=_tie_break())
     meta = z.select(F.col("row_id").alias("qid"), *spec.ROW_KEY)
     return _with_shown(found.join(meta, "qid")).select(*spec.ROW_KEY, *NEIGHBOR_COLUMNS)
 
@@ -167,7 +164,7 @@ def _season_pair_members(spark: SparkSession, data_dir: str, rows: DataFrame) ->
     by_year = seasons.select(F.col("year_lo").alias("year"), "year_lo", "year_hi").unionByName(
         seasons.where(F.col("year_lo") != F.col("year_hi")).select(F.col("year_hi").alias("year"), "year_lo", "year_hi")
     )
-    return rows.join(by_year, "year")
+    return rows.join(F.broadcast(by_year), "year")  # pairs of seasons: a few hundred rows at most
 
 
 def _cohort_rows(spark: SparkSession, data_dir: str) -> DataFrame:

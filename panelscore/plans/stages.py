@@ -92,7 +92,7 @@ def scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrichment(spark: SparkSession, data_dir: str, mode: str = "expand", scope: str = "global") -> enrich_ops.EnrichStages:
-    """Enrichment stage by stage; the fallback, fill and final frames are written tables.
+    """Enrichment stage by stage; the frames after name fallback and gap fill are written tables.
 
     Writing them once lets the coverage report, the strict variant and the
     per-entity fill read tables instead of recomputing the joins and fills.
@@ -112,16 +112,12 @@ def enrichment(spark: SparkSession, data_dir: str, mode: str = "expand", scope:
         spark, data_dir, f"named_{mode}", lambda: enrich_ops.attach_fallback(id_join(), fallback, mode)
     ).select(*columns)
     filled = materialise(
-        spark, data_dir, f"filled_{mode}_{scope}", lambda: fill_gaps(named, ["team", "age"], scope=scope)
-    ).select(*columns)
-    final = materialise(
         spark,
         data_dir,
-        f"enriched_{mode}_{scope}",
-        lambda: enrich_ops.replace_sentinels(enrich_ops.drop_incomplete(filled)).withColumn(
-            "row_id", F.monotonically_increasing_id()
-        ),
-    )
+        f"filled_{mode}_{scope}",
+        lambda: fill_gaps(named, ["team", "age"], scope=scope).withColumn("row_id", F.monotonically_increasing_id()),
+    ).select(*columns, "row_id")
+    final = enrich_ops.replace_sentinels(enrich_ops.drop_incomplete(filled))
     return enrich_ops.EnrichStages(id_join(), named, filled, final)
 
 

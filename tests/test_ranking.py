@@ -40,10 +40,22 @@ def test_value_counts_match_brute_force_and_ignore_partitioning(spark):
         same = [x for h, x in rows if h == g]
         expected[(g, v)] = (sum(x < v for x in same), sum(x == v for x in same), len(same))
     for parts in (1, 7):
-        got = value_counts(df.repartition(parts), ["g"], "v", buckets=8).collect()
+        got = value_counts(df.repartition(parts), ["g"], "v").collect()
         assert {(r.g, r.v): (r.n_below, r.n_equal, r.n_group) for r in got} == expected
 
 
+def test_one_far_value_leaves_a_group_spread_over_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        df = spark.range(4000).select(F.lit(1).alias("g"), F.when(F.col("id") == 0, 1e12).otherwise(F.col("id").cast("double")).alias("v"))
+        counts = value_counts(df, ["g"], "v")
+        assert counts.where("n_below != if(v = 1e12, 3999, v - 1) or n_group != 4000").count() == 0
+        rows = counts.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        assert rows < 2500
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+
+
 def test_approx_percentiles_within_tolerance(spark, data_dir):
     from panelscore.plans import reports
 

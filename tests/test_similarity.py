@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from panelscore.operators import cohort
-from panelscore.operators.similarity import nearest
+from panelscore.operators.similarity import approx_nearest, nearest
 
 
 def test_standardize_and_cosine_golden(spark):
@@ -48,7 +48,7 @@ def test_approx_neighbours_recall(spark, data_dir):
     from panelscore.plans import similarity
 
     exact = similarity.nearest_neighbors(spark, data_dir)
-    approx = similarity.approx_nearest_neighbors(spark, data_dir, exact_below=0)
+    approx = similarity.approx_nearest_neighbors(spark, data_dir)
     key = ["id", "year", "side_k", "loaded_at"]
     exact = exact.withColumn("side_k", F.coalesce("side", F.lit("~")))
     approx = approx.withColumn("side_k", F.coalesce("side", F.lit("~")))
@@ -60,22 +60,20 @@ def test_approx_neighbours_recall(spark, data_dir):
     assert j.agg(F.avg("recall")).first()[0] >= 0.9
 
 
-def test_pair_importance_and_drivers_golden():
-    za, zb = np.array([1.0, 1.0, 0.0]), np.array([1.0, -1.0, 1.0])
-    raw = np.abs(za) + np.abs(zb)
-    raw[raw == 0] = 1e-9
-    imp = raw / raw.sum()
-    assert np.allclose(imp, [0.4, 0.4, 0.2])
-    gap = np.abs(za - zb)
-    sim = np.clip(1 - gap / (gap.max() + 1e-9), 0, 1) * imp
-    assert np.allclose(sim, [0.4, 0, 0.1], atol=1e-8)
-    assert np.allclose(gap * imp, [0, 0.8, 0.2])
-
+def test_equal_vectors_give_k_neighbours_each(spark):
+    df = spark.range(1000).select("id", F.lit(2024).alias("year"), F.array(F.lit(1.0), F.lit(2.0)).alias("z"), (-F.col("id")).alias("t"))
+    q = df.select(F.col("id").alias("qid"), "year", "z")
+    c = df.select(F.col("id").alias("cid"), "year", "z", "t")
+    for search in (nearest, approx_nearest):
+        got = search(q, c, "year", k=10, tie_break=["t"]).collect()
+        assert len(got) == 10_000
+        assert [r.cid for r in sorted(got, key=lambda r: r.rank) if r.qid == 995] == [999, 998, 997, 996, *range(994, 988, -1)]
 
-def test_small_seasons_are_answered_exactly(spark, small_dir):
-    from panelscore.plans import similarity
 
-    key = ["id", "year", "side", "loaded_at", "rank", "neighbor_id", "neighbor_side", "neighbor_loaded_at"]
-    exact = similarity.nearest_neighbors(spark, small_dir).select(*key)
-    approx = similarity.approx_nearest_neighbors(spark, small_dir).select(*key)
-    assert exact.exceptAll(approx).count() == 0 and approx.exceptAll(exact).count() == 0
+def test_cells_find_most_neighbours_with_part_of_the_work(spark):
+    points = np.random.default_rng(2).normal(size=(6000, 9))
+    df = spark.createDataFrame([(i, 2024, p.tolist()) for i, p in enumerate(points)], "cid long, year int, z array<double>")
+    q = df.where("cid % 50 = 0").withColumnRenamed("cid", "qid")
+    found = approx_nearest(q, df, "year").select("qid", "cid")
+    assert found.count() == 1200
+    assert found.intersect(nearest(q, df, "year").select("qid", "cid")).count() >= 0.9 * 1200
