@@ -5,7 +5,7 @@ within it, so equal strings have equal anchors. Strings next to each other that
 share an anchor form a run. Runs whose anchor occurs once cannot repeat and stop
 here; equal runs count as one. The text of the others is dealt out by anchor. In
 each task, shards of runs get their own Burrows-Wheeler transforms. These are
-merged by refining the order in which they interleave, one byte a round, which
+merged by refining the order in which they interleave, two bytes a round, which
 also splits the merged order into intervals of equal prefixes: after ``LENGTH``
 rounds an interval holds all places of one repeated string.
 """
@@ -80,23 +80,33 @@ def transform(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
         step *= 2
 
 
+def preceding_pairs(shard: np.ndarray) -> np.ndarray:
+    """The two bytes before each place of a shard as one number, read from its transform alone."""
+    order = np.argsort(shard, kind="stable")
+    previous = np.empty(len(shard), np.int64)
+    previous[order] = np.arange(len(shard))  # where the place one byte earlier is sorted
+    return shard[previous].astype(np.uint32) * 257 + shard
+
+
 def merge(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave sorted shards by their transforms alone.
+    """Interleave sorted shards by their transforms alone, two bytes a round.
 
     Returns for each merged place the shard it comes from, and the number of its interval: places have
-    one number if the ``length`` bytes from there are equal.
+    one number if the ``length`` bytes (an even number) from there are equal.
     """
-    source = np.repeat(np.arange(len(shards)), [len(shard) for shard in shards])
-    interval = np.zeros(len(source), np.int64)
-    all_bytes = np.concatenate(shards)
-    for _ in range(length):
-        # The n-th place of a shard in the merged order has the n-th byte of its transform.
-        own = np.argsort(source.astype(np.int16), kind="stable")
-        before = np.empty(len(source), all_bytes.dtype)
-        before[own] = all_bytes
+    source = np.repeat(np.arange(len(shards), dtype=np.min_scalar_type(len(shards))), [len(shard) for shard in shards])
+    interval = np.zeros(len(source), np.int32)
+    pairs = np.concatenate([preceding_pairs(shard) for shard in shards])
+    # Ranked by their order, the pairs of valid UTF-8 fit 16 bits, which sort fastest.
+    used = np.bincount(pairs) > 0
+    pairs = (np.cumsum(used) - 1).astype(np.min_scalar_type(int(used.sum())))[pairs]
+    before = np.empty_like(pairs)
+    for _ in range(length // 2):
+        # The n-th place of a shard in the merged order has the n-th pair of its transform.
+        before[np.argsort(source, kind="stable")] = pairs
         order = np.argsort(before, kind="stable")
-        byte, interval, source = before[order], interval[order], source[order]
-        interval = np.cumsum(np.r_[False, (byte[1:] != byte[:-1]) | (interval[1:] != interval[:-1])])
+        pair, interval, source = before[order], interval[order], source[order]
+        interval = np.cumsum(np.r_[False, (pair[1:] != pair[:-1]) | (interval[1:] != interval[:-1])], dtype=np.int32)
     return source, interval
 
 
@@ -143,10 +153,28 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
 
     varied = distinct.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     wanted = distinct.join(varied, "anchor").select("anchor", "first.*")
-    cuts = wanted.join(texts, "id").select("anchor", "id", "start", F.substring("bytes", F.col("start").cast("int") + 1, F.col("count").cast("int") + LENGTH - 1).alias("bytes"))
+    # One row per text, so that a long text is not copied for each of its runs.
+    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+
+    def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = utf8_bytes(batch.column(1).cast(pa.large_binary()))
+            owner = pa.compute.list_parent_indices(batch.column(2))
+            anchor, start, count = batch.column(2).flatten().flatten()
+            begin = offsets[owner.to_numpy()] + start.to_numpy()
+            ends = np.cumsum(np.r_[0, count.to_numpy() + LENGTH - 1])
+            for a, b in slices(ends, SLICE):
+                part = data[ragged_index(begin[a:b], np.diff(ends[a : b + 1]))]
+                texts = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.py_buffer(part)])
+                yield pa.record_batch({"anchor": anchor[a:b], "id": batch.column(0).take(owner[a:b]), "start": start[a:b], "bytes": texts})
+
+    cuts = texts.join(wanted, "id").mapInArrow(cut_runs, "anchor long, id long, start long, bytes binary")
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
+            # Rows that repeat an id bring each of its runs again.
+            again = np.all([table[name].to_numpy()[1:] == table[name].to_numpy()[:-1] for name in ("anchor", "id", "start")], axis=0)
+            table = table.filter(pa.array(np.r_[True, ~again]))
             data, offsets = utf8_bytes(pa.concat_arrays(table["bytes"].cast(pa.large_binary()).chunks))
             found = repeats(data, offsets, table["id"].to_numpy(), table["start"].to_numpy())
             return pa.record_batch([pa.array(column, pa.int64()) for column in (zip(*found, strict=True) if found else ([], [], []))], names=["id", "from", "to"])
@@ -167,7 +195,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         if held:
             yield spans(pa.Table.from_batches(held))
 
-    merged = cuts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(merge_runs, "id long, `from` long, `to` long")
+    merged = cuts.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(merge_runs, "id long, `from` long, `to` long")
     return copies.unionByName(merged)
 
 

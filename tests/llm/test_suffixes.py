@@ -48,3 +48,11 @@ def test_empty_table_null_and_repeated_ids(spark):
     text = "".join(chr(97 + i * i % 26) for i in range(50)) * 2 + "end"
     got = remove_repeats(spark.createDataFrame([(None, text), (5, text), (7, text)], schema)).collect()
     assert sorted((row.doc_id or 0, len(row.kept)) for row in got) == [(0, 103), (5, 103), (7, 0)]
+
+
+def test_rows_that_repeat_an_id(spark):
+    shared = " ".join(str(i * i) for i in range(30))
+    rows = [(1, "first " + shared), (2, "second " + shared + " more"), (2, "second " + shared + " more")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    want = {i: kept for i, (_, kept, _) in plain(dict(rows)).items()}
+    assert len(got) == 3 and all(bytes(row.kept) == want[row.doc_id] for row in got)
