@@ -26,7 +26,7 @@ from .texts import ragged_index, slices, utf8_bytes
 LENGTH = 100
 GRAM = 32  # bytes of an anchor
 #: Bytes of text that are cut, merged and given their own transform at once.
-SLICE, MERGED, SHARD = 4 << 20, 1 << 18, 1 << 16
+SLICE, MERGED, SHARD = 1 << 19, 1 << 18, 1 << 16
 
 RANDOM = np.random.default_rng(42).integers(1, 2**63, 256, dtype=np.uint64)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
