@@ -1,9 +1,9 @@
 """Line deduplication by aligning overlapping documents.
 
-Documents that share rare lines are paired: each document with the first holder
-of every line. The lines of a pair are aligned by patience diff, and blocks that
-both have are deleted from the later document. The first holder of a line is
-never the later one for it, so one copy of every line stays.
+Documents that share lines are paired: each document with the first holder of
+every line, however common it is. The lines of a pair are aligned by patience
+diff, and blocks that both have are deleted from the later document. The first
+holder of a line is never the later one for it, so one copy of every line stays.
 """
 
 from __future__ import annotations
@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from ..workspace import checkpoint_dir
 
-#: A corpus counts as no smaller than this when the rarity of a line is judged.
-LEAST_CORPUS = 1 << 20
-
 
 def longest_rising(places: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The longest run of pairs, sorted by the first place, whose second places rise."""
@@ -70,21 +67,20 @@ def common_blocks(earlier: list[int], later: list[int], sizes: list[int], least_
     return out
 
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rare_bits: float = 8.0, least_chars: int = 40) -> DataFrame:
+def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", least_chars: int = 40) -> DataFrame:
     """Lines that repeat a block of an earlier document (one with a smaller id).
 
-    Returns ``id_col`` and ``removed`` (line numbers from 0) for documents that have such lines. A line
-    held by d of n documents is worth log2(n / d) bits; documents are compared if the lines they share
-    (of ``least_chars`` characters or more) are worth ``rare_bits``. Null and empty texts, rows with a
-    null id and blocks shorter than ``least_chars`` lose nothing. Rows that repeat an id must repeat its text.
+    Returns ``id_col`` and ``removed`` (line numbers from 0) for documents that have such lines. Every
+    document is compared with the first holder of each of its lines of ``least_chars`` characters or more,
+    so the pairs are never more than the lines. Null and empty texts, rows with a null id and blocks
+    shorter than ``least_chars`` lose nothing. Rows that repeat an id must repeat its text.
     """
     checkpoint_dir(docs.sparkSession)
     split = F.split(text_col, "\n")
     lines = docs.where(F.col(id_col).isNotNull() & (F.length(text_col) > 0)).select(F.col(id_col).alias("id"), F.transform(split, lambda line: F.xxhash64(line)).alias("lines"), F.transform(split, F.length).alias("sizes")).checkpoint()
     held = lines.select("id", F.explode(F.array_distinct(F.filter("lines", lambda line, i: F.get("sizes", i) >= least_chars))).alias("line"))
-    shared = held.groupBy("line").agg(F.count("*").alias("holders"), F.min("id").alias("first")).where("holders > 1")
-    corpus = max(LEAST_CORPUS, lines.count())
-    pairs = held.join(shared, "line").where(F.col("first") < F.col("id")).groupBy("id", "first").agg(F.sum(F.log2(corpus / F.col("holders"))).alias("bits")).where(F.col("bits") >= rare_bits)
+    shared = held.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    pairs = held.join(shared, "line").where(F.col("first") < F.col("id")).select("id", "first").distinct()
     earlier = lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier"))
     both = pairs.join(earlier, "first").join(lines, "id").select("id", "earlier", "lines", "sizes")
 

@@ -42,6 +42,11 @@ def test_blocks_go_from_the_later_document(spark):
     assert got == texts | {2: line(10) + "\n" + line(11), 3: ""}
 
 
+def test_a_line_of_every_document_goes_too(spark):
+    got = run(spark, {i: f"own {i}\n{line(0)}" for i in range(5000)})
+    assert got == {i: f"own {i}" for i in range(5000)} | {0: f"own 0\n{line(0)}"}
+
+
 def test_one_copy_of_every_line_stays(spark):
     rng = random.Random(8)
     texts = {}
