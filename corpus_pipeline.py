@@ -32,8 +32,10 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language: null texts and texts without a letter."""
-    languages = predict_language(docs, fit_languages(docs, F.lit(True)))
-    return without_documents(docs, languages.where(F.col("lang_pred") == UNDETERMINED))
+    samples = fit_languages(docs, F.lit(True))
+    if not samples.texts:  # no row names its language, so every text would be undetermined
+        return without_documents(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
+    return without_documents(docs, predict_language(docs, samples).where(F.col("lang_pred") == UNDETERMINED))
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

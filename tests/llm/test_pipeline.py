@@ -29,6 +29,12 @@ def test_stages(spark, data_dir):
     assert {row.doc_id for row in tokens} == left.keys() and all(len(row.ids) == row.n_tokens > 0 for row in tokens)
 
 
+def test_texts_stay_when_no_row_names_its_language(spark, data_dir):
+    texts = ["a text with letters", None, "1234 !!", "", "猫"]
+    docs = spark.createDataFrame([(i, text, None, "s", len(text or "")) for i, text in enumerate(texts)], SCHEMA)
+    assert {row.doc_id for row in corpus_pipeline.known_language(spark, docs, data_dir).collect()} == {0, 4}
+
+
 def test_empty_table(spark, data_dir):
     docs = spark.createDataFrame([], SCHEMA)
     for _, stage in corpus_pipeline.STAGES:
