@@ -2,7 +2,9 @@
 
 import random
 
-from panelscore.llm.lines import patience_matches, repeated_lines, without_lines
+import numpy as np
+
+from panelscore.llm.lines import passages, patience_matches, repeated_lines, without_lines
 
 SCHEMA = "doc_id long, text string, removed int"
 
@@ -47,6 +49,27 @@ def test_a_line_of_every_document_goes_too(spark):
     assert got == {i: f"own {i}" for i in range(5000)} | {0: f"own 0\n{line(0)}"}
 
 
+def test_blocks_of_short_lines_go(spark):
+    verse = ["roses are red", "", "violets are blue", "sugar is sweet"]
+    texts = {1: "\n".join(["one", *verse, "end"]), 2: "\n".join([line(1), *verse, "two"]), 3: "\n".join(["three", *verse[:3]])}
+    assert run(spark, texts) == texts | {2: line(1) + "\ntwo"}
+
+
+def test_passages_equal_a_plain_search():
+    rng = random.Random(4)
+    docs = [[rng.choice([0, 1, 2, 3, 5, 10, 12]) for _ in range(rng.randrange(12))] for _ in range(200)]
+    want = []
+    for doc in docs:
+        runs = [next((tuple(doc[i:j]) for j in range(i + 1, len(doc) + 1) if sum(doc[i:j]) >= 10), ()) for i in range(len(doc)) if doc[i]]
+        want.append([run for run in runs if len(run) == 1 or run and run[-1] < 10])
+    sizes = np.array([size for doc in docs for size in doc], np.int32)
+    names = np.random.default_rng(4).integers(-(2**63), 2**63 - 1, 13)
+    hashes, counts = passages(names[sizes], sizes, np.cumsum([0, *map(len, docs)]), 10)
+    assert counts.tolist() == [len(runs) for runs in want]
+    pairs = set(zip(hashes.tolist(), [run for runs in want for run in runs]))
+    assert len(pairs) == len({value for value, _ in pairs}) == len({run for _, run in pairs}) > 50
+
+
 def test_one_copy_of_every_line_stays(spark):
     rng = random.Random(8)
     texts = {}
