@@ -19,17 +19,20 @@ from .texts import ascii_lower
 #: Phrases that always give their label, wherever their words stand in a row.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-#: label; keyword; name as a regular expression over words; versions
+#: label; keyword, a word that every match of the name contains; name as a regular expression over words; versions
 SIGNATURES = """
 agpl; affero; (gnu )?affero general public licen[sc]e; 1 0, 3 0, 3
-lgpl; lesser; (gnu )?(lesser|library) general public licen[sc]e; 2 0, 2 1, 2, 3 0, 3
+lgpl; lesser; (gnu )?lesser general public licen[sc]e; 2 0, 2 1, 2, 3 0, 3
+lgpl; library; (gnu )?library general public licen[sc]e; 2 0, 2 1, 2, 3 0, 3
 gpl; public; (gnu )?general public licen[sc]e; 1 0, 1, 2 0, 2, 3 0, 3
 gfdl; documentation; (gnu )?free documentation licen[sc]e; 1 1, 1 2, 1 3
 apache; apache; apache( software)? licen[sc]e; 1 0, 1 1, 2 0, 2
-mit; mit; (mit|expat) licen[sc]e
+mit; mit; mit licen[sc]e
+mit; expat; expat licen[sc]e
 mit-0; attribution; mit no attribution( licen[sc]e)?
 x11; x11; (mit )?x11 licen[sc]e
-bsd-2; bsd; (2|two) clause bsd|simplified bsd|bsd 2 clause|freebsd licen[sc]e
+bsd-2; bsd; (2|two) clause bsd|simplified bsd|bsd 2 clause
+bsd-2; freebsd; freebsd licen[sc]e
 bsd-3; bsd; (3|three) clause bsd|(new|revised|modified) bsd|bsd 3 clause
 bsd-4; bsd; (4|four) clause bsd|original bsd|bsd 4 clause
 bsd-0; bsd; (0|zero) clause bsd|bsd zero clause
@@ -96,10 +99,12 @@ busl; business; business source licen[sc]e; 1 0, 1 1
 commons-clause; clause; commons clause( licen[sc]e condition)?; 1 0
 mulan; mulan; mulan( permissive software| psl)( licen[sc]e)?; 1, 2
 blueoak; oak; blue oak model licen[sc]e; 1 0 0
-beerware; beer; beer ?ware licen[sc]e
+beerware; beer; beer ware licen[sc]e
+beerware; beerware; beerware licen[sc]e
 json; json; json licen[sc]e
 nasa; nasa; nasa open source agreement; 1 3
-openrail; responsible; responsible ai licen[sc]e|openrail( m)?
+openrail; responsible; responsible ai licen[sc]e
+openrail; openrail; openrail( m)?
 gpl-text; redistribute; you can redistribute it and or modify it under the terms of the gnu general public licen[sc]e
 mit-text; granted; permission is hereby granted free of charge to any person obtaining a copy
 isc-text; permission; permission to use copy modify and or distribute this software for any purpose

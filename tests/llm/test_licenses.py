@@ -36,6 +36,12 @@ def test_known_notices(spark):
         "GNU Lesser General Public License v2.1": {"lgpl-2.1"},
         "Use of the public transport was general.": set(),
         "Mozilla Public License 2.0 and the ISC license": {"mpl-2", "isc"},
+        "GNU Library General Public License, version 2": {"lgpl-2"},
+        "Under the Expat License.": {"mit"},
+        "The FreeBSD License": {"bsd-2"},
+        "Beerware License": {"beerware"},
+        "Beer-Ware License": {"beerware"},
+        "Model weights: OpenRAIL-M": {"openrail"},
     }
     docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
     got = {row.doc_id: set(row.labels) for row in license_notices(docs).select("doc_id", F.transform("notices", lambda n: n["label"]).alias("labels")).collect()}
@@ -43,6 +49,34 @@ def test_known_notices(spark):
     assert len(rules()) > 200
 
 
+def spellings(pattern):
+    """Texts that match a parsed pattern: every alternative, and optional parts both left out and present."""
+    texts = [""]
+    for kind, value in pattern:
+        match str(kind):
+            case "LITERAL":
+                more = [chr(value)]
+            case "IN":
+                more = [chr(value[0][1]) if str(value[0][0]) == "LITERAL" else "1"]
+            case "BRANCH":
+                more = [text for part in value[1] for text in spellings(part)]
+            case "SUBPATTERN":
+                more = spellings(value[-1])
+            case "MAX_REPEAT":
+                least, most, part = value
+                more = [text * count for count in {least, min(most, least + 1)} for text in spellings(part)]
+            case "ASSERT":
+                more = [""]
+        texts = [text + end for text in texts for end in more]
+    return texts
+
+
+def test_every_spelling_contains_its_keyword():
+    for rule in rules():
+        for text in spellings(re._parser.parse(rule.pattern)):
+            assert re.fullmatch(rule.pattern, text) and rule.keyword in text.split(), (rule, text)
+
+
 def test_empty_table_repeated_rows_and_null_ids(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert license_notices(spark.createDataFrame([(None, "cc by"), (1, "x"), (1, "x")], "doc_id long, text string")).count() == 3
