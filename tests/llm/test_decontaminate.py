@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from panelscore.llm.decontaminate import contaminated
 
@@ -17,7 +18,7 @@ def plain(doc, item):
         same = [0 <= i + shift < len(doc) and doc[i + shift] == word for i, word in enumerate(item)]
         inside = [i for i in range(len(item) - size + 1) if 0 <= i + shift and i + shift + size <= len(doc)]
         best = max([best, *(sum(same[i : i + size]) for i in inside)])
-    return best if len(item) >= 8 and best >= size - 2 else None
+    return best if best >= size - (2 if len(item) >= 8 else 0) else None
 
 
 def test_equals_plain_comparison(spark):
@@ -40,10 +41,22 @@ def test_equals_plain_comparison(spark):
     right = spark.createDataFrame([(i, " ".join(item)) for i, item in items.items()] + [(95, None)], "item_id long, text string")
     got = {(row.doc_id, row.item_id): row.same_words for row in contaminated(left, right).collect()}
     want = {(i, j): best for i, doc in docs.items() for j, item in items.items() if (best := plain(words(" ".join(doc)), words(" ".join(item))))}
-    whole = {pair: best for pair, best in want.items() if len(items[pair[1]]) >= 13}
-    assert len(whole) > 30
-    assert {pair: got.get(pair) for pair in whole} == whole
-    assert set(got) <= set(want)
+    assert len([item for _, item in want if len(items[item]) >= 13]) > 30
+    assert got == want
+
+
+def test_short_items_are_found_whatever_words_differ(spark):
+    items, docs, want = {}, {}, set()
+    for size in range(1, 14):
+        items[size] = [f"n{size}w{i}" for i in range(size)]
+        for count in range(4):
+            for changed in combinations(range(size), count):
+                part = ["other" if i in changed else word for i, word in enumerate(items[size])]
+                if count <= (2 if size >= 8 else 0):
+                    want.add((len(docs), size, size - count))
+                docs[len(docs)] = ["before"] * 13 + part + ["after"] * 13
+    table = lambda rows, name: spark.createDataFrame([(i, " ".join(words)) for i, words in rows.items()], f"{name} long, text string")
+    assert {tuple(row) for row in contaminated(table(docs, "doc_id"), table(items, "item_id")).collect()} == want
 
 
 def test_empty_tables(spark):
