@@ -37,13 +37,15 @@ def fit_languages(docs: DataFrame, labelled: Column, text_col: str = "text", lan
     """Draw the samples from the rows where ``labelled`` holds and a language is given.
 
     The sample is bounded: all languages share ``total_chars`` characters in equal parts, made of
-    passages of ``passage_chars`` characters from rows in the order of a hash of their text.
+    different passages of ``passage_chars`` characters in the order of their hashes.
     """
     rows = docs.where(labelled & F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(F.col(lang_col).alias("lang"), F.lower(F.substring(text_col, 1, passage_chars)).alias("passage"))
     languages = rows.select("lang").distinct().count()
     passages = max(1, total_chars // passage_chars // max(1, languages))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("passage"), "passage")
-    drawn = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= passages).groupBy("lang").agg(F.array_sort(F.collect_set("passage")).alias("passages")).orderBy("lang").collect()
+    place = F.xxhash64("passage")
+    places = rows.select("lang", place.alias("place")).distinct().withColumn("number", F.row_number().over(Window.partitionBy("lang").orderBy("place")))
+    last = places.where(F.col("number") <= passages).groupBy("lang").agg(F.max("place").alias("last"))
+    drawn = rows.join(F.broadcast(last), "lang").where(place <= F.col("last")).groupBy("lang").agg(F.array_sort(F.collect_set("passage")).alias("passages")).orderBy("lang").collect()
     return LanguageSamples(tuple((row["lang"], "\n".join(row["passages"]).encode().translate(FOLDED)) for row in drawn))
 
 

@@ -43,11 +43,14 @@ class SeverityModel:
 def fit_severity(graded: DataFrame, text_col: str = "text", grade_col: str = "grade", sample_rows: int = 20_000, least_texts: int = 5, steps: int = 200, rate: float = 0.1, shrink: float = 0.003) -> SeverityModel:
     """Fit on at most ``sample_rows`` rows that have a grade (0, 1, ...), in the order of a hash of their text.
 
+    Texts of the same words and grade count once, so that many copies cannot fill the sample.
     Words in fewer than ``least_texts`` texts of the sample are left out. Every step
     pulls each weight to 0 by ``shrink``, so that words without a say have none. With fewer than two grades no text is toxic.
     """
     rows = graded.where(F.col(grade_col).isNotNull()).select(F.col(grade_col).cast("int").alias("grade"), word_keys(F.col(text_col)).alias("words"))
-    sample = rows.orderBy(F.xxhash64("words"), "grade").limit(sample_rows).toArrow().combine_chunks()
+    place = F.xxhash64("words")
+    last = rows.select(place.alias("place"), "grade").distinct().orderBy("place", "grade").limit(sample_rows).agg(F.max("place")).first()[0]
+    sample = rows.where(place <= F.lit(last)).distinct().orderBy(place, "grade").limit(sample_rows).toArrow().combine_chunks()
     grade = sample["grade"].to_numpy()
     if len(np.unique(grade)) < 2:
         return SeverityModel(np.zeros(0, np.int64), np.zeros(0), np.full(1, 50.0))

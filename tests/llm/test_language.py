@@ -40,6 +40,13 @@ def test_held_out_accuracy(spark, data_dir):
     assert 0 <= worst <= best <= 1
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    words = [first + second for first in "abcdef" for second in "uvwxyz"]
+    docs = spark.createDataFrame([(word, "en") for word in words * 50], "text string, lang string")
+    samples = fit_languages(docs, F.lit(True), passage_chars=10, total_chars=200)
+    assert len(set(samples.texts[0][1].split())) == 20
+
+
 @pytest.mark.parametrize("labelled", [True, False])
 def test_odd_texts(spark, labelled):
     texts = [None, "", "123 ...", "the cat and the dog", "the cat and the dog", "le chat et le chien " * 5000, "猫"]

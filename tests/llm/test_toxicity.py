@@ -24,6 +24,13 @@ def test_orders_grades(spark):
     assert means[0] < 0.2 and 0.8 < means[1] < 1.2 and means[2] > 1.8
 
 
+def test_copies_do_not_fill_the_sample(spark):
+    rows = [(i, f"w{i % 200} " + ("awful" if i % 2 else "nice"), i % 2) for i in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, grade int")
+    toxic = predict_severity(docs, fit_severity(docs, sample_rows=100), least_toxicity=0.5).where("toxic")
+    assert {row.doc_id for row in toxic.collect()} == set(range(1, 20_000, 2))
+
+
 def test_odd_rows_and_single_grade(spark):
     schema = "doc_id long, text string, grade int"
     odd = spark.createDataFrame([(1, None, 0), (1, None, 0), (None, "", None), (3, "x " * 50_000, 0)], schema)
