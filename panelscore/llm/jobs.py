@@ -6,6 +6,7 @@ Each job takes ``(spark, data_dir)`` and returns a DataFrame with one row per do
 from __future__ import annotations
 
 import os
+import string
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,10 +15,13 @@ from pyspark.sql import functions as F
 from ..workspace import read_table, table_path
 from .bpe import encode_texts
 from .decontaminate import contaminated
+from .divergence import source_divergence
 from .exact import exact_duplicates
 from .language import fit_languages, predict_language
 from .licenses import license_notices
 from .lines import repeated_lines, without_lines
+from .overlap import filter_overlap
+from .passages import remove_passages
 from .simhash import near_duplicates
 from .suffixes import remove_repeats
 from .tokens import read_tokens, write_tokens
@@ -117,3 +121,34 @@ def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     found = remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that are left without windows of 35 words which stand elsewhere too."""
+    found = remove_passages(read_table(spark, data_dir, "documents"))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span[1] - span[0])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def source_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def corpus_filters() -> dict[str, Column]:
+    """When a document fails: A has few words, B repeats its words, C shouts, D holds signs of markup or code."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    capitals = F.length(text) - F.length(F.translate(text, string.ascii_uppercase, ""))
+    return {
+        "A": F.size(words) < 200,
+        "B": 100 * F.size(F.array_distinct(words)) < 50 * F.size(words),
+        "C": 100 * capitals.cast("long") > 2 * F.length(text),
+        "D": text.rlike(r"[#$%&*|]"),
+    }
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five filters removes from every source, in every order; E fails repeated texts."""
+    labels = read_table(spark, data_dir, "labels").select("doc_id", (F.col("quality") == 1).alias("good"), (F.col("toxic") == 1).alias("toxic"))
+    return filter_overlap(read_table(spark, data_dir, "documents"), corpus_filters(), "E", labels)

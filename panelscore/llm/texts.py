@@ -6,9 +6,12 @@ import string
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows of a few numbers each that are broadcast at most, about 50 MB.
+FEW_ROWS = 1_000_000
+
 
 def ascii_lower(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character left alone; null counts as empty."""
@@ -40,3 +43,23 @@ def slices(offsets: np.ndarray, limit: int) -> list[tuple[int, int]]:
         out.append((row, end))
         row = end
     return out
+
+
+def of_few(rows: DataFrame) -> DataFrame:
+    """``rows`` (a few numbers each), marked for broadcast if a count shows that they are few; else a join shuffles them."""
+    return F.broadcast(rows) if rows.count() <= FEW_ROWS else rows
+
+
+def join_some(texts: DataFrame, found: DataFrame, how: str) -> DataFrame:
+    """Join what was found in some texts (one row per ``id``) to ``texts``; ``how`` is inner or left.
+
+    Only texts with a row in ``found`` are shuffled, as long as their ids are few enough to broadcast.
+    """
+    ids = found.select("id")
+    if ids.count() > FEW_ROWS:
+        return texts.join(found, "id", how)
+    joined = texts.join(F.broadcast(ids), "id", "left_semi").join(found.hint("merge"), "id")
+    if how == "inner":
+        return joined
+    others = texts.join(F.broadcast(ids), "id", "left_anti")
+    return joined.unionByName(others, allowMissingColumns=True)
