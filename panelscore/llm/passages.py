@@ -107,10 +107,11 @@ def repeated_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
                 each = np.repeat(np.arange(a, b), count[a:b])
                 yield pa.record_batch({"id": batch.column(0).take(pa.array(owner[each])), "start": pa.array(ragged_index(start[a:b], count[a:b])), "seed": pa.array(seed[each]), "window": pa.array(windows.view(np.int64)), "repeated": pa.array(repeated[each])})
 
-    windows = join_some(words, compared, "inner").mapInArrow(extend, "id long, start long, seed long, window long, repeated boolean").checkpoint()
-    shared = windows.groupBy("seed", "window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("seed", "window")
+    chosen = join_some(texts, compared, "inner").select("id", word_hashes(F.col("text")).alias("words"), "places")
+    windows = chosen.mapInArrow(extend, "id long, start long, seed long, window long, repeated boolean").checkpoint()
+    shared = windows.groupBy("seed", "window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("seed", "window").checkpoint()
     # Where the surroundings as a whole stand elsewhere, their windows are found already.
-    edges = windows.where("not repeated").join(shared, ["seed", "window"]).select("id", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
+    edges = windows.where("not repeated").join(of_few(shared), ["seed", "window"]).select("id", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
     return equal.unionByName(edges)
 
 
