@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..workspace import read_table, table_path
+from ..workspace import checkpoint_dir, read_table, table_path
 from .bpe import encode_texts
 from .decontaminate import contaminated
 from .divergence import source_divergence
@@ -94,15 +94,18 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+def document_toxicity(spark: SparkSession, data_dir: str, drawn_labels: int = 40_000) -> DataFrame:
     """Expected severity of every document, learned from the labels of two thirds of them.
 
-    The labels only tell toxic from clean. A first model of the two splits the toxic texts into grade 1
-    and, where several words speak for it so that it is all but certain, grade 2.
+    The models are fitted on documents of ``drawn_labels`` labels at most, drawn by a hash of their id. The
+    labels only tell toxic from clean. A first model of the two splits the toxic texts into grade 1 and,
+    where several words speak for it so that it is all but certain, grade 2.
     """
+    checkpoint_dir(spark)
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", F.col("toxic").alias("grade"))
-    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    drawn = labels.where("grade is not null").orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(drawn_labels)
+    labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").checkpoint()
     certain = predict_severity(labelled, fit_severity(labelled)).where(F.col("toxicity") > 0.999).select("doc_id").distinct()
     graded = labelled.join(certain.withColumn("certain", F.lit(1)), "doc_id", "left")
     return predict_severity(docs, fit_severity(graded.withColumn("grade", F.col("grade") * (1 + F.coalesce("certain", F.lit(0))))))
