@@ -127,13 +127,13 @@ def rules() -> list[Rule]:
     """All rules, the most specific first: identifiers, then names with a version, then names alone."""
     lines = [[part.strip() for part in line.split(";")] for line in SIGNATURES.strip().splitlines()]
     spelled = {label: label.replace("-", " ") for label, *_ in lines}
-    tagged = [Rule(label, "spdx", f" spdx licen[sc]e identifier {words}(?= |$)") for label, words in sorted(spelled.items(), key=lambda item: -len(item[1]))]
+    tagged = [Rule(label, "spdx", f" spdx licen[sc]e identifier {words}(?![^ ])") for label, words in sorted(spelled.items(), key=lambda item: -len(item[1]))]
     versioned, named = [], []
     for label, keyword, name, *versions in lines:
         for version in sorted(versions[0].split(", ") if versions else [], key=len, reverse=True):
             number = version.replace(" ", ".").removesuffix(".0")
-            versioned.append(Rule(f"{label}-{number}", keyword, f" (?:{name})(?: international| unported)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?{version}(?= |$)"))
-        named.append(Rule(label, keyword, f" (?:{name})(?= |$)"))
+            versioned.append(Rule(f"{label}-{number}", keyword, f" (?:{name})(?: international| unported)?(?: as published by the free software foundation)?(?: either)?(?: version| v)? v?{version}(?![^ ])"))
+        named.append(Rule(label, keyword, f" (?:{name})(?![^ ])"))
     return tagged + versioned + named
 
 
@@ -148,10 +148,13 @@ def count_words(spaced: Column) -> Column:
 
 def places(spaced: Column, pattern: Column) -> Column:
     """``start`` and ``end`` (in words) of every match of a pattern."""
-    between = F.transform(F.split(spaced, pattern), count_words)
-    matched = F.transform(F.regexp_extract_all(spaced, pattern, F.lit(0)), count_words)
-    total = lambda words, count: F.aggregate(F.slice(words, 1, count), F.lit(0), lambda sum_, x: sum_ + x)
-    return F.transform(matched, lambda size, i: F.struct((total(between, i + 1) + total(matched, i)).alias("start"), (total(between, i + 1) + total(matched, i + 1)).alias("end")))
+    sizes = F.transform(F.regexp_extract_all(spaced, pattern, F.lit(0)), count_words)
+    # Texts hold no control characters: a mark before each match shows where among the words it stands.
+    marked = F.split(F.regexp_replace(spaced, pattern, F.lit(" \x01$0")), " ")
+    marks = F.filter(F.transform(marked, lambda word, i: F.when(word == "\x01", i)), lambda i: i.isNotNull())
+    starts = F.transform(marks, lambda i, before: i - before - 1)
+    found = F.transform(F.arrays_zip(starts.alias("start"), sizes.alias("size")), lambda at: F.struct(at["start"].alias("start"), (at["start"] + at["size"]).alias("end")))
+    return F.when(F.size(sizes) > 0, found).otherwise(F.array())
 
 
 def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -165,12 +168,12 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     known = rules()
     table = F.from_json(F.lit(json.dumps([{"order": order, **rule._asdict()} for order, rule in enumerate(known)])), "array<struct<order: int, label: string, keyword: string, pattern: string>>")
-    fixed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f" {phrase}(?= |$)").alias("pattern")) for phrase, label in PHRASES.items()])
+    fixed = F.array(*[F.struct(F.lit(label).alias("label"), F.lit(f" {phrase}(?![^ ])").alias("pattern")) for phrase, label in PHRASES.items()])
     keywords = "|".join(sorted({rule.keyword for rule in known} | {phrase.split()[0] for phrase in PHRASES}))
 
     rows = docs.select(F.col(id_col).alias("id"), spaced_words(F.col(text_col)).alias("spaced"))
-    rows = rows.select("id", "spaced", count_words(F.col("spaced")).cast("long").alias("n_words"), F.regexp_extract_all("spaced", F.lit(f" ({keywords})(?= |$)")).alias("keywords"))
-    label = lambda rule, extra: F.transform(places(F.col("spaced"), rule["pattern"]), lambda at: F.struct(*extra, rule["label"].alias("label"), at["start"].alias("start"), at["end"].alias("end")))
+    rows = rows.select("id", "spaced", count_words(F.col("spaced")).cast("long").alias("n_words"), F.regexp_extract_all("spaced", F.lit(f" ({keywords})(?![^ ])")).alias("keywords"))
+    label = lambda rule, extra: F.transform(places(F.col("spaced"), rule["pattern"]), lambda at: F.struct(at["start"].alias("start"), at["end"].alias("end"), rule["label"].alias("label"), *extra))
     candidates = F.filter(table, lambda rule: F.array_contains("keywords", rule["keyword"]))
     found = rows.select(
         "id",
@@ -178,7 +181,13 @@ def license_notices(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.size("keywords") > 0, F.flatten(F.transform(fixed, lambda rule: label(rule, [])))).alias("phrases"),
         F.when(F.size("keywords") > 0, F.flatten(F.transform(candidates, lambda rule: label(rule, [rule["order"].alias("order")])))).alias("all"),
     )
+    found = found.withColumn("all", F.array_sort("all"))
+    # A rule's matches do not overlap, so only so many notices begin within the words of the longest one.
+    longest = F.array_max(F.transform("all", lambda one: one["end"] - one["start"]))
+    found = found.withColumn("reach", (longest + 1) * F.size(F.array_distinct(F.transform("all", lambda one: one["order"]))))
     inside = lambda one, other: (other["start"] <= one["start"]) & (one["end"] <= other["end"]) & (other["order"] < one["order"])
-    kept = F.filter("all", lambda one: ~F.exists("all", lambda other: inside(one, other)))
-    notices = F.transform(kept, lambda one: F.struct(one["label"].alias("label"), one["start"].alias("start"), one["end"].alias("end")))
-    return found.select(F.col("id").alias(id_col), "n_words", F.coalesce("phrases", F.array()).alias("phrases"), F.coalesce(notices, F.array()).alias("notices"))
+    near = lambda i: F.slice("all", F.greatest(i + 1 - F.col("reach"), F.lit(1)), 2 * F.col("reach") + 1)
+    kept = F.filter("all", lambda one, i: ~F.exists(near(i), lambda other: inside(one, other)))
+    notice = lambda one: F.struct(*[one[name].alias(name) for name in ("label", "start", "end")])
+    listed = lambda notices: F.coalesce(F.transform(notices, notice), F.array())
+    return found.select(F.col("id").alias(id_col), "n_words", listed(F.col("phrases")).alias("phrases"), listed(kept).alias("notices"))

@@ -18,7 +18,7 @@ def plain(text):
 def test_fixed_phrases_equal_a_plain_search(spark):
     rng = random.Random(7)
     pool = ["cc", "CC-BY", "by", "all", "rights", "Reserved.", "general", "public", "license", "é", "x", "\n", "  ", "1", "É"]
-    texts = [None, "", " ", "...", "cc by cc by", "cc\nby", "cc byé", "all rights reserved all rights reserved"] + [" ".join(rng.choice(pool) for _ in range(rng.randrange(60))) for _ in range(400)]
+    texts = [None, "", " ", "...", "cc by cc by", "cc\nby", "cc byé", "all rights reserved all rights reserved", *(f"all rights reserved{end}" for end in "\x85\u2028\u2029\n\r")] + [" ".join(rng.choice(pool) for _ in range(rng.randrange(60))) for _ in range(400)]
     rows = [(i, text, 1) for i, text in enumerate(texts)]
     got = license_notices(spark.createDataFrame(rows, "doc_id long, text string, notices int")).collect()
     assert len(got) == len(rows)
@@ -65,7 +65,7 @@ def spellings(pattern):
             case "MAX_REPEAT":
                 least, most, part = value
                 more = [text * count for count in {least, min(most, least + 1)} for text in spellings(part)]
-            case "ASSERT":
+            case "ASSERT" | "ASSERT_NOT":
                 more = [""]
         texts = [text + end for text in texts for end in more]
     return texts
@@ -80,3 +80,21 @@ def test_every_spelling_contains_its_keyword():
 def test_empty_table_repeated_rows_and_null_ids(spark):
     assert license_notices(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     assert license_notices(spark.createDataFrame([(None, "cc by"), (1, "x"), (1, "x")], "doc_id long, text string")).count() == 3
+
+
+def test_containment_equals_comparing_all_notices(spark):
+    rng = random.Random(1)
+    pool = ["gnu", "lesser", "general", "public", "license", "version", "3", "2", "apache", "mit", "the", "all", "rights", "reserved", "spdx license identifier"]
+    texts = [" ".join(rng.choice(pool) for _ in range(rng.randrange(200))) for _ in range(100)]
+    got = license_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    for row in got:
+        spaced = "".join(" " + word for word in WORD.findall(texts[row.doc_id]))
+        found = [(spaced[: m.start()].count(" "), spaced[: m.end()].count(" "), order, rule.label) for order, rule in enumerate(rules()) if rule.keyword in spaced.split() for m in re.finditer(rule.pattern, spaced)]
+        kept = sorted((label, a, b) for a, b, order, label in found if not any(c <= a and b <= d and other < order for c, d, other, _ in found))
+        assert sorted(map(tuple, row.notices)) == kept
+
+
+def test_very_many_notices(spark):
+    text = "released under the mit license all rights reserved " * 100_000
+    row = license_notices(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert row.n_words == 800_000 and len(row.phrases) == 100_000 and len(row.notices) == 200_000
