@@ -12,7 +12,7 @@ from ..functions.columns import asc_nulls_first, asc_nulls_last, desc_timestamp,
 from ..operators import attribution, report, train
 from ..operators.boost import BoostSettings
 from ..operators.ensemble import phi_column
-from ..workspace import read_table, table_path
+from ..workspace import publish, read_table
 from . import stages, training
 
 EXPLAIN_COLUMNS = ("model", "feature", "value", "phi", "base_value", "prediction")
@@ -47,9 +47,7 @@ def explain_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long attribution rows for every complete clean row and model; written by model."""
     ens = stages.ensemble(spark, data_dir)
     long = attribution.explain_long(explained(spark, data_dir), ens, spec.ROW_KEY)
-    out = table_path(spark, data_dir, "attributions")
-    long.write.mode("overwrite").partitionBy("model").parquet(out)
-    return spark.read.parquet(out).select(*spec.ROW_KEY, *EXPLAIN_COLUMNS)
+    return publish(long.select(*spec.ROW_KEY, *EXPLAIN_COLUMNS), data_dir, "attributions", "model")
 
 
 def _long(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,6 +198,5 @@ def explain_trained_models(
     for m in spec.MODELS:
         rows = train.training_rows(clean, m).select(*spec.ROW_KEY, *spec.FEATURES)
         parts.append(attribution.explain_long(attribution.explain_wide(rows, ens, [m.name]), ens, spec.ROW_KEY, [m.name]))
-    path = table_path(spark, data_dir, "attributions_trained")
-    reduce(DataFrame.unionByName, parts).write.mode("overwrite").partitionBy("model").parquet(path)
-    return spark.read.parquet(path).select(*spec.ROW_KEY, *EXPLAIN_COLUMNS)
+    long = reduce(DataFrame.unionByName, parts).select(*spec.ROW_KEY, *EXPLAIN_COLUMNS)
+    return publish(long, data_dir, "attributions_trained", "model")

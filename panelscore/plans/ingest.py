@@ -11,21 +11,15 @@ from ..functions.columns import sample_weight as weight_of
 from ..operators.snapshot import committed_versions, merge_batch, read_current
 from ..sources import panel
 from ..streaming.latest import run_until_caught_up
-from ..workspace import input_stamp, table_path
+from ..workspace import input_stamp, publish, table_path
 from . import stages
 
 
 def ingest_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type the raw panel, quarantine unreadable keys and write the clean panel by year.
-
-    Both outputs replace earlier ones. The returned frame reads the written
-    clean table back.
-    """
+    """Type the raw panel and write the clean panel by year, and the rows with unreadable keys beside it."""
     raw = stages.raw_panel(spark, data_dir)
-    out = table_path(spark, data_dir, "clean_panel")
-    panel.write_partitioned(panel.clean_panel(raw), out, "year")
-    panel.write_partitioned(panel.quarantine(raw), table_path(spark, data_dir, "panel_quarantine"), None)
-    return panel.read_clean(spark, out)
+    publish(panel.quarantine(raw), data_dir, "panel_quarantine")
+    return publish(panel.clean_panel(raw), data_dir, "clean_panel", "year")
 
 
 def panel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,13 @@ from ..operators.ranking import top_by_rank
 from ..operators.scale import plus_scale
 from ..operators.score import predict
 from ..sources import panel
-from ..workspace import table_path
+from ..workspace import publish
 from . import stages
 
 
 def score_with_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three ensemble predictions per complete clean row, rescaled to indices; written."""
-    out = table_path(spark, data_dir, "scored_panel")
-    stages.scored(spark, data_dir).select(*spec.SCORED_COLUMNS).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out).select(*spec.SCORED_COLUMNS)
+    return publish(stages.scored(spark, data_dir).select(*spec.SCORED_COLUMNS), data_dir, "scored_panel")
 
 
 def predict_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:

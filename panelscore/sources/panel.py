@@ -92,16 +92,3 @@ def complete_features(df: DataFrame, features=spec.FEATURES) -> DataFrame:
     for f in features:
         cond = cond & F.col(f).isNotNull()
     return df.where(cond)
-
-
-def write_partitioned(df: DataFrame, path: str, partition_by: str | None = "year") -> None:
-    """Write a table, replacing what the target held; only the touched layout is rewritten."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
-def read_clean(spark: SparkSession, path: str) -> DataFrame:
-    """Read a clean panel written by :func:`write_partitioned`, in column order."""
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*spec.CLEAN_COLUMNS)

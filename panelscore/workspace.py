@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -64,3 +66,27 @@ def input_stamp(spark: SparkSession, data_dir: str) -> str:
 def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
     """Output location of table ``name`` derived from the inputs in ``data_dir``."""
     return f"{output_root(spark)}/{dataset_tag(data_dir)}/{name}"
+
+
+def new_run(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A folder for one run's output of table ``name``; no other run writes to it."""
+    return table_path(spark, data_dir, f"{name}/{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:12]}")
+
+
+def publish(df: DataFrame, data_dir: str, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write a table to a folder of its own and read it back.
+
+    Runs at the same time do not disturb each other, and a result stays readable when the job runs again.
+    Folders of earlier runs are kept; :func:`latest_run` finds the newest complete one.
+    """
+    folder = new_run(df.sparkSession, data_dir, name)
+    df.write.parquet(folder, partitionBy=partition_by)
+    return df.sparkSession.read.schema(df.schema).parquet(folder).select(df.columns)
+
+
+def latest_run(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """The newest folder of table ``name`` whose write was completed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(spark, data_dir, name))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = [run.getPath() for run in fs.listStatus(path)] if fs.exists(path) else []
+    return max((run.toString() for run in runs if fs.exists(run.suffix("/_SUCCESS"))), default=None)

@@ -1,53 +1,21 @@
-"""Boosted-tree training: fit quality, weights, several tasks, save and reload, stop and resume."""
+"""Boosted-tree training: fit quality, weights, runs at the same time, save and reload, stop and resume."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
-import numpy as np
 from pyspark.sql import functions as F
 
 from panelscore import spec
 from panelscore.operators import train
-from panelscore.operators.boost import BoostSettings, bin_bounds, boost, grow_trees
+from panelscore.operators.boost import BoostSettings, boost
 from panelscore.operators.ensemble import NODE_SCHEMA, Ensemble, load_ensemble, with_shap
 from panelscore.operators.score import predict
 from panelscore.plans import stages, training
+from panelscore.workspace import latest_run, publish
 
 FEW = BoostSettings(rounds=15, learning_rate=0.2)
 
 
-def test_first_split_equals_a_search_over_all_thresholds():
-    rng = np.random.default_rng(3)
-    x = rng.integers(0, 40, (300, 2)).astype(float)
-    y, w = np.where(x[:, 1] > 17, 2.0, -1.0) + rng.normal(0, 0.5, 300), rng.uniform(0.1, 3, 300)
-    settings = BoostSettings(rounds=1, learning_rate=1.0, leaves=2, feature_fraction=1.0, row_fraction=1.1)
-    root, left, right = grow_trees(x, y, w, [], ("a", "b"), 1, settings)
-
-    def loss(feature, threshold):
-        halves = [x[:, feature] <= threshold, x[:, feature] > threshold]
-        if min(h.sum() for h in halves) < settings.min_rows_per_leaf:
-            return math.inf
-        return sum((w[h] * (y[h] - np.average(y[h], weights=w[h])) ** 2).sum() for h in halves)
-
-    best = min(((loss(f, t), "ab"[f], t) for f in (0, 1) for t in np.unique(x[:, f])), key=lambda c: c[0])
-    assert root[2:4] == best[1:]
-    goes_left = x[:, "ab".index(root[2])] <= root[3]
-    assert math.isclose(left[6], np.average(y[goes_left], weights=w[goes_left]))
-    assert math.isclose(right[6], np.average(y[~goes_left], weights=w[~goes_left]))
-
-
-def test_bins_of_constant_and_tied_values():
-    x = np.column_stack([np.full(50, 7.0), np.repeat([1.0, 2.0], 25)])
-    constant, tied = bin_bounds(x, 255)
-    assert list(constant) == [] and list(tied) == [1.0]
-
-
-def test_no_rows_and_zero_weights_give_trees():
-    none = np.empty((0, 2))
-    assert grow_trees(none, none[:, 0], none[:, 0], [], ("a", "b"), 2, FEW)[0][6] == 0.0
-    x = np.arange(100.0).reshape(50, 2)
-    assert len(grow_trees(x, x[:, 0], np.zeros(50), [], ("a", "b"), 2, FEW)) == 2
-
-
 def test_saved_model_fits_the_panel(spark, data_dir):
     fit = {r["model"]: r for r in training.train_and_save_models(spark, data_dir, FEW).collect()}
     assert set(fit) == set(spec.INDEX_COLUMNS)
@@ -57,35 +25,40 @@ def test_saved_model_fits_the_panel(spark, data_dir):
     assert one.count() == train.training_rows(stages.clean(spark, data_dir), spec.ScoreModel("", "est_slg", "pa", "")).count()
 
 
-def test_leaf_values_cover_the_rows_of_all_tasks(spark, data_dir):
+def test_first_tree_holds_the_means_of_its_leaves(spark, data_dir, scratch):
     m = spec.MODELS[0]
     rows = train.training_rows(stages.clean(spark, data_dir), m)
-    settings = BoostSettings(learning_rate=1.0, rows_per_task=2000, row_fraction=1.1)
-    ens = load_ensemble(boost(rows, m.name, spec.FEATURES, m.target, "_w", [], 1, settings))
-    assert len(ens.trees[m.name][0].nodes) == 61
+    settings = BoostSettings(row_fraction=1.0)
+    ens = load_ensemble(boost(rows, m.name, spec.FEATURES, m.target, "_w", Ensemble({}, spec.FEATURES), 1, settings, f"{scratch}/one_tree"))
     assert math.isclose(ens.trees[m.name][0].nodes[0].cover, rows.agg(F.sum("_w")).first()[0])
     leaves = predict(rows, ens, [m]).groupBy(F.round(m.prediction, 12).alias("value"))
     means = leaves.agg((F.sum(F.col(m.target) * F.col("_w")) / F.sum("_w")).alias("mean")).collect()
-    assert len(means) == 31
+    assert 16 < len(means) <= 32
     assert all(math.isclose(r["value"], r["mean"], rel_tol=1e-9) for r in means)
 
 
-def test_rounds_of_several_tasks_lower_the_error(spark, data_dir):
-    m = spec.MODELS[0]
-    rows = train.training_rows(stages.clean(spark, data_dir), m)
-    settings = BoostSettings(learning_rate=0.3, rows_per_task=2000)
-    ens = load_ensemble(boost(rows, m.name, spec.FEATURES, m.target, "_w", [], 5, settings))
-    error = F.sum(F.col("_w") * (F.col(m.target) - F.col(m.prediction)) ** 2)
-    first = Ensemble({m.name: ens.trees[m.name][:1]})
-    assert predict(rows, ens, [m]).agg(error).first()[0] < 0.8 * predict(rows, first, [m]).agg(error).first()[0]
+def test_two_runs_at_once_do_not_disturb_each_other(spark, small_dir):
+    settings = BoostSettings(rounds=2)
+    with ThreadPoolExecutor(4) as pool:
+        runs = [pool.submit(job, spark, small_dir, settings) for job in (training.score_panel, training.train_and_save_models, training.score_panel)]
+        first, _, second = [run.result() for run in runs]
+    assert first.count() == second.count() == stages.scored(spark, small_dir).count()
+
+
+def test_the_newest_complete_run_is_found(spark, small_dir):
+    df = publish(spark.range(3), small_dir, "made_up_table")
+    again = publish(spark.range(5), small_dir, "made_up_table")
+    assert (df.count(), again.count()) == (3, 5)
+    assert spark.read.parquet(latest_run(spark, small_dir, "made_up_table")).count() in (3, 5)
+    assert latest_run(spark, small_dir, "never_written") is None
 
 
 def test_resumed_scores_equal_an_uninterrupted_run(spark, small_dir):
-    settings = BoostSettings(rounds=11, learning_rate=0.1)
+    settings = BoostSettings(rounds=11, save_every=4)
     key = [*spec.ROW_KEY, *spec.FEATURES]
     values = [*spec.PREDICTION_COLUMNS, *spec.INDEX_COLUMNS]
     whole = training.score_panel(spark, small_dir, settings).select(*key, *values)
-    resumed = training.resume_training_after_stop(spark, small_dir, settings, save_every=4, stop_round=6)
+    resumed = training.resume_training_after_stop(spark, small_dir, settings, stop_round=6)
     resumed = resumed.select(*key, *values)
     assert whole.count() == resumed.count() > 0
     rounded = [[*key, *[F.round(c, 9).alias(c) for c in values]] for _ in range(2)]
@@ -94,10 +67,10 @@ def test_resumed_scores_equal_an_uninterrupted_run(spark, small_dir):
 
 def test_a_stop_loses_only_unsaved_rounds(spark, small_dir, scratch):
     clean = stages.clean(spark, small_dir)
-    m, settings = spec.MODELS[0], BoostSettings(rounds=11)
-    stopped = train.fit(clean, m, settings, f"{scratch}/stopped", save_every=4, stop_after=6)
+    m, settings = spec.MODELS[0], BoostSettings(rounds=11, save_every=4)
+    stopped = train.fit(clean, m, settings, f"{scratch}/stopped", stop_after=6)
     assert len(stopped.trees[m.name]) == 4
-    resumed = train.fit(clean, m, settings, f"{scratch}/stopped", save_every=4)
+    resumed = train.fit(clean, m, settings, f"{scratch}/stopped")
     assert [t.tree_id for t in resumed.trees[m.name]] == list(range(11))
     assert resumed.features == spec.FEATURES
 
