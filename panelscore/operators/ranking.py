@@ -29,18 +29,22 @@ def value_counts(
     group_cols: Sequence[str],
     value_col: str,
     weight_col: str | None = None,
+    sums: Sequence[str] = (),
 ) -> DataFrame:
     """One row per group and distinct non-null value with exact order statistics.
 
     Columns: the group columns, ``value_col``, ``n_below`` (weight of values
     strictly below), ``n_equal`` (weight of equal values) and ``n_group``
     (weight of all non-null values in the group). Weights default to 1; rows
-    of weight 0 act as probes that are counted against but add nothing.
+    of weight 0 act as probes that are counted against but add nothing. The
+    columns in ``sums`` are added up per value and returned too.
     """
     g, v = list(group_cols), value_col
     checkpoint_dir(df.sparkSession)
     weight = F.col(weight_col) if weight_col else F.lit(1)
-    distinct = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(F.sum(weight).cast("long").alias("n_equal"))
+    distinct = df.where(F.col(v).isNotNull()).groupBy(*g, v).agg(
+        F.sum(weight).cast("long").alias("n_equal"), *[F.sum(c).alias(c) for c in sums]
+    )
     # Written once, so that both uses below see the same ranges.
     ranged = distinct.repartitionByRange(*g, v).withColumn("_range", F.spark_partition_id()).checkpoint()
     before = Window.partitionBy(*g, "_range").orderBy(v).rowsBetween(Window.unboundedPreceding, -1)
@@ -57,7 +61,7 @@ def value_counts(
     return (
         ranged.withColumn("_below", below)
         .join(F.broadcast(offsets), [*g, "_range"])
-        .select(*g, v, (F.col("_offset") + F.col("_below")).alias("n_below"), "n_equal", "n_group")
+        .select(*g, v, (F.col("_offset") + F.col("_below")).alias("n_below"), "n_equal", "n_group", *sums)
     )
 
 

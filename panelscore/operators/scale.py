@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import with_one_row
 
 
+def index_value(prediction: Column, mean: Column, sd: Column) -> Column:
+    """A prediction as an index with mean 100 and standard deviation 10; null if the deviation is 0 or null."""
+    return F.when(sd != 0, F.lit(100.0) + F.lit(10.0) * (prediction - mean) / sd)
+
+
 def plus_scale(
     df: DataFrame,
     columns: Sequence[tuple[str, str]],
@@ -39,11 +44,7 @@ def plus_scale(
         joined = with_one_row(df, df.agg(*aggs))
     out = joined.withColumns(
         {
-            idx: F.when(
-                (F.col(f"_s_{idx}") != 0),
-                F.lit(100.0) + F.lit(10.0) * (F.col(pred) - F.col(f"_m_{idx}")) / F.col(f"_s_{idx}"),
-            )
-            for pred, idx in columns
+            idx: index_value(F.col(pred), F.col(f"_m_{idx}"), F.col(f"_s_{idx}")) for pred, idx in columns
         }
     )
     return out.drop(*[c for pred, idx in columns for c in (f"_m_{idx}", f"_s_{idx}")])

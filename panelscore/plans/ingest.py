@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from .. import spec
 from ..functions.columns import display_name, match_name, reverse_name, with_one_row
 from ..functions.columns import sample_weight as weight_of
+from ..operators.history import version_history
 from ..operators.snapshot import committed_versions, merge_batch, read_current
 from ..sources import panel
 from ..streaming.latest import run_until_caught_up
@@ -71,6 +72,11 @@ def panel_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, target, panel.CLEAN_SCHEMA)
 
 
+def panel_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every loaded version of each hitter-season with the time it was valid; written by year."""
+    return publish(version_history(stages.clean(spark, data_dir)), data_dir, "panel_history", "year")
+
+
 def panel_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw panel into a latest-row table with checkpointed, restartable progress."""
     # Progress is tied to the input file as it is now: a replaced file starts a new stream.
