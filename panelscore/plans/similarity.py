@@ -10,7 +10,7 @@ from ..functions.columns import null_safe_clamp
 from ..operators import attribution, cohort
 from ..operators.ensemble import phi_column
 from ..operators.ranking import attach_counts, value_counts
-from ..operators.similarity import approx_nearest, cosine, nearest
+from ..operators.similarity import approx_nearest, cosine, nearest, nearest_by_bound
 from ..sources import bios
 from ..workspace import read_table
 from . import explain, reports, stages
@@ -74,10 +74,10 @@ def _with_shown(df: DataFrame) -> DataFrame:
 
 
 def nearest_neighbors(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
-    """The k most similar same-season rows of every enriched row (exact, blocked)."""
+    """The k most similar same-season rows of every enriched row (exact; far cells are skipped)."""
     z = _z(spark, data_dir)
     queries = z.select(F.col("row_id").alias("qid"), "year", "z")
-    found = nearest(queries, _candidates(z), "year", k, tie_break=_tie_break())
+    found = nearest_by_bound(queries, _candidates(z), "year", k, tie_break=_tie_break())
     meta = z.select(F.col("row_id").alias("qid"), *spec.ROW_KEY)
     return _with_shown(found.join(meta, "qid")).select(*spec.ROW_KEY, *NEIGHBOR_COLUMNS)
 

@@ -1,10 +1,13 @@
 """Neighbour search and comparison statistics."""
 
+from functools import partial
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from panelscore.operators import cohort
-from panelscore.operators.similarity import approx_nearest, nearest
+from panelscore.operators.similarity import approx_nearest, nearest, nearest_by_bound
 
 
 def test_standardize_and_cosine_golden(spark):
@@ -20,7 +23,8 @@ def test_standardize_and_cosine_golden(spark):
     assert np.allclose([got[1], got[2], got[3], got[4]], [0, 0, -1, 0], atol=1e-12)
 
 
-def test_blocked_search_equals_brute_force(spark):
+@pytest.mark.parametrize("search", [partial(nearest, block_size=37, candidate_block_size=23), nearest_by_bound])
+def test_exact_search_equals_brute_force(spark, search):
     rnd = np.random.default_rng(4)
     pts = rnd.normal(size=(300, 4))
     pts[7] = 0.0  # a zero vector scores 0 against everything
@@ -29,7 +33,7 @@ def test_blocked_search_equals_brute_force(spark):
     df = spark.createDataFrame(rows, "id long, year int, z array<double>")
     q = df.select(F.col("id").alias("qid"), "year", "z")
     c = df.select(F.col("id").alias("cid"), "year", "z")
-    got = nearest(q, c, "year", k=5, block_size=37, candidate_block_size=23).collect()
+    got = search(q, c, "year", k=5).collect()
     by_q = {}
     for r in got:
         by_q.setdefault(r.qid, []).append((r.rank, r.cid))
@@ -64,7 +68,7 @@ def test_equal_vectors_give_k_neighbours_each(spark):
     df = spark.range(1000).select("id", F.lit(2024).alias("year"), F.array(F.lit(1.0), F.lit(2.0)).alias("z"), (-F.col("id")).alias("t"))
     q = df.select(F.col("id").alias("qid"), "year", "z")
     c = df.select(F.col("id").alias("cid"), "year", "z", "t")
-    for search in (nearest, approx_nearest):
+    for search in (nearest, nearest_by_bound, approx_nearest):
         got = search(q, c, "year", k=10, tie_break=["t"]).collect()
         assert len(got) == 10_000
         assert [r.cid for r in sorted(got, key=lambda r: r.rank) if r.qid == 995] == [999, 998, 997, 996, *range(994, 988, -1)]
