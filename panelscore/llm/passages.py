@@ -22,7 +22,7 @@ from .texts import join_some, of_few, ragged_index, slices
 
 SPACES = r"[\x20\x09-\x0D]+"
 #: Words whose windows are hashed at once.
-SLICE = 1 << 18
+SLICE = 1 << 16
 
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
@@ -43,7 +43,6 @@ def sequence_hashes(words: np.ndarray, starts: np.ndarray, sizes: np.ndarray | i
 def seeds(words: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Iterator[dict[str, np.ndarray]]:
     """The seeds of all texts: text number, first window and number of windows with the seed, and hashes of
     the seed and of its surroundings. A seed may be cut in two anywhere; its windows stay the same."""
-    ends = np.repeat(offsets[1:], np.diff(offsets))
     for low in range(0, len(words) - length + 1, SLICE):
         part = words[low : low + SLICE + length - 1]
         grams = np.zeros(len(part) - gram + 1, np.uint64)
@@ -56,7 +55,8 @@ def seeds(words: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> Ite
         while 2 * size <= window:
             least, size = np.minimum(least[:-size], least[size:]), 2 * size
         least = np.minimum(least[: len(least) - (window - size)], least[window - size :])
-        at = np.flatnonzero(np.arange(low, low + len(least)) + length <= ends[low : low + len(least)])
+        starts = np.arange(low, low + len(least))
+        at = np.flatnonzero(starts + length <= offsets[np.searchsorted(offsets, starts, "right")])
         if not len(at):
             continue
         seed = (least[at] & np.uint64(0xFFFFFFFF)).astype(np.int64)
@@ -132,7 +132,8 @@ def remove_passages(docs: DataFrame, length: int = 35, gram: int = 8, id_col: st
     spans = spans.groupBy("id").agg(F.sort_array(F.collect_list(F.array("from", "to"))).alias("found")).checkpoint()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Few texts at a time, as their words are single objects here.
+        for batch in (batch.slice(at, 200) for batch in batches for at in range(0, len(batch), 200)):
             size, merged, kept = [], [], []
             for text, found in zip(batch.column(1), batch.column(2), strict=True):
                 words, own = text.as_py().encode().split(), []  # bytes are split at ASCII white space only

@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a few numbers each that are broadcast at most, about 50 MB.
-FEW_ROWS = 1_000_000
+#: Rows of a few numbers each that are broadcast at most, about 25 MB.
+FEW_ROWS = 500_000
 
 
 def ascii_lower(text: Column) -> Column:
