@@ -118,12 +118,12 @@ def leaderboard(
     pattern: str = "",
     order: list[Column] | None = None,
 ) -> DataFrame:
-    """Filter a season, sort by a score descending and number the rows from 1."""
+    """Filter a season, sort by a score descending and number the rows from 1; ``pattern`` searches names as stored."""
     if score not in spec.INDEX_COLUMNS:
         raise ValueError(f"score must be one of {spec.INDEX_COLUMNS}")
     kept = cohort_filter(df, None if season is None else [season], age_range, swing_range)
     if pattern:
-        kept = kept.where(name_matches(display_name("name"), pattern))
+        kept = kept.where(name_matches(F.col("name"), pattern))
     order = order or leaderboard_order(score)
     tail = [F.col(c).asc_nulls_first() for c in kept.columns]
     return number_rows(kept, order + tail, "row_num")
