@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..workspace import checkpoint_dir
-from .texts import ragged_index, slices, utf8_bytes
+from .texts import join_some, ragged_index, slices, utf8_bytes
 
 LENGTH = 100
 GRAM = 32  # bytes of an anchor
@@ -154,7 +154,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     varied = distinct.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
     wanted = distinct.join(varied, "anchor").select("anchor", "first.*")
     # One row per text, so that a long text is not copied for each of its runs.
-    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs"))
+    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")).checkpoint()
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,7 +168,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
                 texts = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.py_buffer(part)])
                 yield pa.record_batch({"anchor": anchor[a:b], "id": batch.column(0).take(owner[a:b]), "start": start[a:b], "bytes": texts})
 
-    cuts = texts.join(wanted, "id").mapInArrow(cut_runs, "anchor long, id long, start long, bytes binary")
+    cuts = join_some(texts, wanted, "inner").mapInArrow(cut_runs, "anchor long, id long, start long, bytes binary")
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
@@ -210,7 +210,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("bytes"))
-    spans = repeated_spans(texts.where(F.col("id").isNotNull())).groupBy("id").agg(F.sort_array(F.collect_list(F.array("from", "to"))).alias("found"))
+    spans = repeated_spans(texts.where(F.col("id").isNotNull())).groupBy("id").agg(F.sort_array(F.collect_list(F.array("from", "to"))).alias("found")).checkpoint()
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,4 +228,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             size = pa.compute.binary_length(batch.column(1)).cast(pa.int64())
             yield pa.record_batch([batch.column(0), size, pa.array(merged, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
 
-    return texts.join(spans, "id", "left").mapInArrow(remove, "id long, n_bytes long, spans array<array<long>>, kept binary").withColumnRenamed("id", id_col)
+    return join_some(texts, spans, "left").mapInArrow(remove, "id long, n_bytes long, spans array<array<long>>, kept binary").withColumnRenamed("id", id_col)
