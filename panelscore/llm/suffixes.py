@@ -2,39 +2,48 @@
 
 Every string of ``LENGTH`` bytes belongs to the anchor that a minimum hash picks
 within it, so equal strings have equal anchors. Strings next to each other that
-share an anchor form a run. Runs whose anchor occurs once cannot repeat and stop
-here; equal runs count as one. The text of the others is dealt out by anchor. In
-each task, shards of runs get their own Burrows-Wheeler transforms. These are
-merged by refining the order in which they interleave, two bytes a round, which
-also splits the merged order into intervals of equal prefixes: after ``LENGTH``
-rounds an interval holds all places of one repeated string.
+share an anchor form a run. One shuffle by anchor drops runs whose anchor occurs
+once, as they cannot repeat, and lets equal runs count as one. The text of the
+others is dealt out by anchor. In each task, shards of runs get their own
+Burrows-Wheeler transforms. These are merged by refining the order in which they
+interleave, two bytes a round, which also splits the merged order into intervals
+of equal prefixes: in the end an interval holds all places of one repeated string.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..workspace import checkpoint_dir
-from .texts import join_some, ragged_index, slices, utf8_bytes
+from .texts import FEW_ROWS, ragged_index, slices, utf8_bytes
 
 LENGTH = 100
 GRAM = 32  # bytes of an anchor
-#: Bytes of text that are cut, merged and given their own transform at once.
-SLICE, MERGED, SHARD = 1 << 19, 1 << 18, 1 << 16
+STEP = 17  # bytes by which the compared surroundings of an anchor are shifted
+#: Bytes of text whose copies are marked, and that are cut, merged and given their own transform at once.
+MARKED, SLICE, MERGED, SHARD = 1 << 23, 1 << 19, 1 << 18, 1 << 16
 
 RANDOM = np.random.default_rng(42).integers(1, 2**63, 256, dtype=np.uint64)
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(FACTOR), -1, 2**64))
 
 
+def part_hashes(data: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Gives hashes of ``data[low:high]`` that do not depend on where the part lies."""
+    power = np.cumprod(np.r_[np.uint64(1), np.full(len(data), FACTOR)])
+    back = np.cumprod(np.r_[np.uint64(1), np.full(len(data), INVERSE)])
+    total = np.r_[np.uint64(0), np.cumsum(RANDOM[data] * power[:-1])]
+    return lambda low, high: (total[high] - total[low]) * back[low]
+
+
 def runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
-    """Runs of all texts: text number, first start, number of starts, and hashes of the anchor and of all their bytes."""
+    """Runs of all texts: text number, first start, number of starts, place of the anchor from there, and hashes of the anchor and of all their bytes."""
     gram, size = RANDOM[data], 1
     while size < GRAM:  # hash of the gram that begins at each byte
         gram = gram[:-size] * (FACTOR ^ np.uint64(size << 8)) + gram[size:]
@@ -53,11 +62,8 @@ def runs(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
     new = np.flatnonzero(np.r_[True, (anchor[at[1:]] != anchor[at[:-1]]) | (text[1:] != text[:-1])])
     count = np.diff(np.append(new, len(at)))
     first = at[new]
-    power = np.cumprod(np.r_[np.uint64(1), np.full(len(data), FACTOR)])
-    back = np.cumprod(np.r_[np.uint64(1), np.full(len(data), INVERSE)])
-    total = np.r_[np.uint64(0), np.cumsum(RANDOM[data] * power[:-1])]
-    content = (total[first + count + LENGTH - 1] - total[first]) * back[first]
-    return {"text": text[new], "start": first - offsets[text[new]], "count": count, "anchor": gram[anchor[first]].view(np.int64), "content": content.view(np.int64)}
+    content = part_hashes(data)(first, first + count + LENGTH - 1)
+    return {"text": text[new], "start": first - offsets[text[new]], "count": count, "place": anchor[first] - first, "anchor": gram[anchor[first]].view(np.int64), "content": content.view(np.int64)}
 
 
 def transform(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -110,6 +116,21 @@ def merge(shards: list[np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray
     return source, interval
 
 
+def may_repeat(data: np.ndarray, offsets: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """False for runs that share too little around their anchor with any other to hold a common string.
+
+    A string has ``LENGTH - GRAM`` bytes besides its anchor. However they are divided, it covers one of a
+    few fixed surroundings of the anchor, and equal strings cover the same.
+    """
+    hashes, at, found = part_hashes(data), offsets[:-1] + places, np.zeros(len(places), bool)
+    for left in range(0, LENGTH - GRAM + 1, STEP):
+        low, high = at - left, at + GRAM + max(LENGTH - GRAM - left - STEP + 1, 0)
+        own = np.flatnonzero((low >= offsets[:-1]) & (high <= offsets[1:]))
+        _, kind, count = np.unique(hashes(low[own], high[own]), return_inverse=True, return_counts=True)
+        found[own] |= count[kind] > 1
+    return found
+
+
 def repeats(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> list[tuple[int, int, int]]:
     """Spans (id, start, end) that an earlier equal string covers, among different strings of the given places."""
     sizes = np.diff(offsets)
@@ -134,49 +155,79 @@ def repeats(data: np.ndarray, offsets: np.ndarray, ids: np.ndarray, starts: np.n
     return list(zip(ids[string[new]].tolist(), (starts[string[new]] + offset[new]).tolist(), (starts[string[new]] + offset[last] + LENGTH).tolist(), strict=True))
 
 
-def repeated_spans(texts: DataFrame) -> DataFrame:
-    """``id``, ``from``, ``to`` of spans of ``texts`` (``id``, ``bytes``) that earlier text covers; they may overlap."""
+def mark_copies(found: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Mark runs that repeat an earlier one of the same rows: they are copies, whatever other tasks hold.
+
+    So a run that all documents share leaves each call once only. Marked runs next to each other become one
+    row, and lie under their document's id instead of an anchor, which spreads them over all tasks.
+    """
+    ids, start, count, anchor, content = (found[name] for name in ("id", "start", "count", "anchor", "content"))
+    key = anchor.view(np.uint64) * FACTOR + content.view(np.uint64)
+    order = np.lexsort([start, ids, key])
+    new = np.r_[True, key[order][1:] != key[order][:-1]]
+    first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    copy = np.empty(len(order), bool)
+    copy[order] = (ids[order] != ids[first]) | (start[order] != start[first])
+    follows = copy[1:] & copy[:-1] & (ids[1:] == ids[:-1]) & (start[1:] == start[:-1] + count[:-1])
+    rows = np.flatnonzero(np.r_[True, ~follows])
+    ids, start, copy = ids[rows], start[rows], copy[rows]
+    return {"id": ids, "start": start, "count": np.add.reduceat(count, rows), "anchor": np.where(copy, ids, anchor[rows]), "content": np.where(copy, start, content[rows]), "place": found["place"][rows], "copy": copy}
+
+
+def runs_by_text(texts: DataFrame) -> DataFrame:
+    """One row per text of ``texts`` (``id``, ``bytes``) that may repeat something: ``covered``, its spans that
+    are copies of a whole earlier run, and ``runs``, those that share their anchor with different runs."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            ids = batch.column(0).to_numpy()
             data, offsets = utf8_bytes(batch.column(1).cast(pa.large_binary()))
-            for a, b in slices(offsets, SLICE):
-                if (np.diff(offsets[a : b + 1]) >= LENGTH).any():
-                    found = runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                    yield pa.record_batch({"id": batch.column(0)[a:b].take(pa.array(found["text"]))} | {name: pa.array(found[name]) for name in ("start", "count", "anchor", "content")})
-
-    places = texts.mapInArrow(cut, "id long, start long, count long, anchor long, content long")
-    often = places.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    places = places.join(often, "anchor").checkpoint()
-    distinct = places.groupBy("anchor", "content").agg(F.min(F.struct("id", "start", "count")).alias("first")).checkpoint()
-    copies = places.join(distinct, ["anchor", "content"]).where(F.struct("id", "start", "count") != F.col("first")).select("id", F.col("start").alias("from"), (F.col("start") + F.col("count") + LENGTH - 1).alias("to"))
-
-    varied = distinct.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    wanted = distinct.join(varied, "anchor").select("anchor", "first.*")
-    # One row per text, so that a long text is not copied for each of its runs.
-    wanted = wanted.groupBy("id").agg(F.collect_list(F.struct("anchor", "start", "count")).alias("runs")).checkpoint()
+            for low, high in slices(offsets, MARKED):
+                parts = []
+                for a, b in slices(offsets[low : high + 1], SLICE):
+                    a, b = low + a, low + b
+                    if (np.diff(offsets[a : b + 1]) >= LENGTH).any():
+                        part = runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                        parts.append({"id": ids[a + part.pop("text")]} | part)
+                if parts:
+                    found = mark_copies({name: np.concatenate([part[name] for part in parts]) for name in parts[0]})
+                    yield pa.record_batch({name: pa.array(values) for name, values in found.items()})
+
+    # All steps up to the grouping by text use this one shuffle.
+    places = texts.mapInArrow(cut, "id long, start long, count long, anchor long, content long, place long, copy boolean").repartition("anchor")
+    equal, anchor = Window.partitionBy("anchor", "content").orderBy("id", "start"), Window.partitionBy("anchor")
+    earlier = (F.first("id").over(equal) != F.col("id")) | (F.first("start").over(equal) != F.col("start"))
+    judged = places.withColumn("copy", F.col("copy") | earlier).withColumn("varied", F.min("content").over(anchor) != F.max("content").over(anchor))
+    covered = F.when(F.col("copy"), F.array(F.col("start"), F.col("start") + F.col("count") + LENGTH - 1))
+    return judged.where("copy or varied").groupBy("id").agg(F.collect_list(covered).alias("covered"), F.collect_list(F.when(~F.col("copy"), F.struct("anchor", "start", "count", "place"))).alias("runs"))
+
+
+def merged_spans(chosen: DataFrame) -> DataFrame:
+    """``id``, ``from``, ``to`` of spans that earlier text covers, among the ``runs`` of the texts ``chosen``
+    (``id``, ``bytes``, ``runs``); they may overlap."""
 
     def cut_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = utf8_bytes(batch.column(1).cast(pa.large_binary()))
             owner = pa.compute.list_parent_indices(batch.column(2))
-            anchor, start, count = batch.column(2).flatten().flatten()
+            anchor, start, count, place = batch.column(2).flatten().flatten()
             begin = offsets[owner.to_numpy()] + start.to_numpy()
             ends = np.cumsum(np.r_[0, count.to_numpy() + LENGTH - 1])
             for a, b in slices(ends, SLICE):
                 part = data[ragged_index(begin[a:b], np.diff(ends[a : b + 1]))]
                 texts = pa.Array.from_buffers(pa.binary(), b - a, [None, pa.py_buffer((ends[a : b + 1] - ends[a]).astype(np.int32)), pa.py_buffer(part)])
-                yield pa.record_batch({"anchor": anchor[a:b], "id": batch.column(0).take(owner[a:b]), "start": start[a:b], "bytes": texts})
+                yield pa.record_batch({"anchor": anchor[a:b], "id": batch.column(0).take(owner[a:b]), "start": start[a:b], "bytes": texts, "place": place[a:b]})
 
-    cuts = join_some(texts, wanted, "inner").mapInArrow(cut_runs, "anchor long, id long, start long, bytes binary")
+    cuts = chosen.mapInArrow(cut_runs, "anchor long, id long, start long, bytes binary, place long")
 
     def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def spans(table: pa.Table) -> pa.RecordBatch:
             # Rows that repeat an id bring each of its runs again.
             again = np.all([table[name].to_numpy()[1:] == table[name].to_numpy()[:-1] for name in ("anchor", "id", "start")], axis=0)
             table = table.filter(pa.array(np.r_[True, ~again]))
-            data, offsets = utf8_bytes(pa.concat_arrays(table["bytes"].cast(pa.large_binary()).chunks))
-            found = repeats(data, offsets, table["id"].to_numpy(), table["start"].to_numpy())
+            joined = lambda table: utf8_bytes(pa.concat_arrays([pa.array([], pa.large_binary()), *table["bytes"].cast(pa.large_binary()).chunks]))
+            table = table.filter(pa.array(may_repeat(*joined(table), table["place"].to_numpy())))
+            found = repeats(*joined(table), table["id"].to_numpy(), table["start"].to_numpy()) if len(table) else []
             return pa.record_batch([pa.array(column, pa.int64()) for column in (zip(*found, strict=True) if found else ([], [], []))], names=["id", "from", "to"])
 
         held, size = [], 0
@@ -195,8 +246,7 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
         if held:
             yield spans(pa.Table.from_batches(held))
 
-    merged = cuts.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(merge_runs, "id long, `from` long, `to` long")
-    return copies.unionByName(merged)
+    return cuts.repartition("anchor").sortWithinPartitions("anchor", "id", "start").mapInArrow(merge_runs, "id long, `from` long, `to` long")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -210,7 +260,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("bytes"))
-    spans = repeated_spans(texts.where(F.col("id").isNotNull())).groupBy("id").agg(F.sort_array(F.collect_list(F.array("from", "to"))).alias("found")).checkpoint()
+    named = texts.where(F.col("id").isNotNull())
+    known = runs_by_text(named).checkpoint()
+    # Texts that repeat nothing are not shuffled, as long as the ids of the others are few enough to broadcast.
+    ids = known.select("id")
+    few = ids.count() <= FEW_ROWS
+    held = named.join(F.broadcast(ids), "id", "left_semi") if few else named
+    others = texts.join(F.broadcast(ids), "id", "left_anti") if few else texts.where(F.col("id").isNull())
+    # Both joins of the texts are merge joins in one query, so that they share one shuffle of the texts.
+    merged = merged_spans(held.join(known.where(F.size("runs") > 0).select("id", "runs").hint("merge"), "id"))
+    merged = merged.groupBy("id").agg(F.collect_list(F.array("from", "to")).alias("merged"))
+    spans = known.join(merged, "id", "left").select("id", F.sort_array(F.concat("covered", F.coalesce("merged", F.array()))).alias("found"))
+    rows = held.join(spans.hint("merge"), "id", "left").unionByName(others, allowMissingColumns=True)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -228,4 +289,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             size = pa.compute.binary_length(batch.column(1)).cast(pa.int64())
             yield pa.record_batch([batch.column(0), size, pa.array(merged, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())], names=["id", "n_bytes", "spans", "kept"])
 
-    return join_some(texts, spans, "left").mapInArrow(remove, "id long, n_bytes long, spans array<array<long>>, kept binary").withColumnRenamed("id", id_col)
+    return rows.mapInArrow(remove, "id long, n_bytes long, spans array<array<long>>, kept binary").withColumnRenamed("id", id_col)

@@ -56,3 +56,10 @@ def test_rows_that_repeat_an_id(spark):
     got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     want = {i: kept for i, (_, kept, _) in plain(dict(rows)).items()}
     assert len(got) == 3 and all(bytes(row.kept) == want[row.doc_id] for row in got)
+
+
+def test_runs_that_share_an_anchor_only(spark):
+    anchor = "".join(chr(97 + i * i % 23) for i in range(40))
+    texts = {i: "".join(chr(65 + (i * k + k * k) % 26) for k in range(1, 90)) + anchor + "".join(chr(48 + (i + 3 * k * k) % 10) for k in range(1, 90)) for i in range(20)}
+    got = {row.doc_id: (row.n_bytes, bytes(row.kept), len(row.spans)) for row in remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()}
+    assert got == plain(texts)
