@@ -83,9 +83,10 @@ def repeated_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
     words = texts.select("id", word_hashes(F.col("text")).alias("words"))
     places = words.mapInArrow(find, "id long, start long, count long, seed long, around long")
-    place = F.struct("id", "start")
     # Rows that repeat an id bring the same places again, so places are compared, not counted.
-    kinds = places.groupBy("seed", "around").agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("repeated"), F.min("count").alias("count")).checkpoint()
+    first = F.min(F.struct("id", "start"))
+    repeated = (first["id"] != F.max("id")) | (first["start"] != F.max("start"))
+    kinds = places.groupBy("seed", "around").agg(first.alias("first"), repeated.alias("repeated"), F.min("count").alias("count")).checkpoint()
     equal = places.join(of_few(kinds.where("repeated").select("seed", "around")), ["seed", "around"])
     equal = equal.select("id", F.col("start").alias("from"), (F.col("start") + F.col("count") + length - 1).alias("to"))
 
@@ -109,7 +110,7 @@ def repeated_passages(texts: DataFrame, length: int, gram: int) -> DataFrame:
 
     chosen = join_some(texts, compared, "inner").select("id", word_hashes(F.col("text")).alias("words"), "places")
     windows = chosen.mapInArrow(extend, "id long, start long, seed long, window long, repeated boolean").checkpoint()
-    shared = windows.groupBy("seed", "window").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("seed", "window").checkpoint()
+    shared = windows.groupBy("seed", "window").agg(repeated.alias("shared")).where("shared").select("seed", "window").checkpoint()
     # Where the surroundings as a whole stand elsewhere, their windows are found already.
     edges = windows.where("not repeated").join(of_few(shared), ["seed", "window"]).select("id", F.col("start").alias("from"), (F.col("start") + length).alias("to"))
     return equal.unionByName(edges)
