@@ -4,14 +4,16 @@ Texts are first cut into pieces (a word with the space before it, a number, a
 run of punctuation or of white space) for whole batches at once. Every distinct
 piece is then merged on its own: the leaves of a segment tree hold the ranks of
 its adjacent pairs, the root names the leftmost pair of lowest rank, and a merge
-changes three leaves.
+changes three leaves. Short pieces take their merges side by side; a few long ones
+are merged one after another, so a text without spaces costs little more than prose.
 """
 
 from __future__ import annotations
 
 import json
+from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 from hashlib import sha256
 
 import numpy as np
@@ -26,6 +28,8 @@ from .texts import ragged_index, slices, utf8_bytes
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 #: Bytes of text that are encoded at once.
 SLICE = 8 << 20
+#: From so many pieces of one width on, merging them side by side is faster than one after another.
+SIDE_BY_SIDE = 24
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -49,6 +53,7 @@ class Vocabulary:
             self.byte_ids[byte] = ids[char]
         merges = content["model"]["merges"]
         pairs = np.array([ids[a] << 32 | ids[b] for a, b in merges])
+        self.merges = {pair: (rank, ids[a + b]) for rank, (pair, (a, b)) in enumerate(zip(pairs.tolist(), merges))}
         self.ranks = np.argsort(pairs)
         self.pairs = pairs[self.ranks]
         self.merged = np.array([ids[a + b] for a, b in merges])
@@ -115,6 +120,49 @@ def piece_offsets(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
     return np.append(begins, len(data))
 
 
+def pair_leaves(vocabulary: Vocabulary, width: int, left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
+    """Rank x width + place of each pair of ids; pairs that never merge come after all others."""
+    pair = left << 32 | right
+    found = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
+    return np.where((vocabulary.pairs[found] == pair) & (right >= 0), vocabulary.ranks[found] * width + place, len(vocabulary.merged) * width)
+
+
+def merge_piece(vocabulary: Vocabulary, row: np.ndarray) -> None:
+    """As :func:`merge_group` for one piece. The time for n bytes grows with n log n, whatever they are."""
+    width = len(row) - 1
+    never, merges = len(vocabulary.merged) * width, vocabulary.merges
+    levels = [pair_leaves(vocabulary, width, row[:-1], row[1:], np.arange(width))]
+    while len(levels[-1]) > 1:
+        levels.append(levels[-1].reshape(-1, 2).min(axis=1))
+    tree = array("q", np.concatenate([[never], *levels[::-1]]).tobytes())
+    ids = array("q", row.tobytes())
+    after, before = array("q", range(1, width + 2)), array("q", range(-1, width))
+
+    def put(place: int, left: int, right: int) -> None:
+        found = merges.get(left << 32 | right) if right >= 0 else None
+        low, node = found[0] * width + place if found else never, place + width
+        while tree[node] != low:
+            tree[node] = low
+            if node == 1:
+                return
+            other = tree[node ^ 1]
+            low, node = low if low < other else other, node >> 1
+
+    while tree[1] < never:
+        at = tree[1] % width
+        gone, back = after[at], before[at]
+        ahead = after[gone]
+        ids[at], ids[gone] = merges[ids[at] << 32 | ids[gone]][1], -1
+        after[at] = ahead
+        if ahead <= width:
+            before[ahead] = at
+        put(gone, -1, -1)
+        put(at, ids[at], ids[ahead] if ahead <= width else -1)
+        if back >= 0:
+            put(back, ids[back], ids[at])
+    row[:] = np.frombuffer(ids, np.int64)
+
+
 def merge_group(vocabulary: Vocabulary, ids: np.ndarray) -> None:
     """Merge the rows of ``ids``, one piece each; merged-away places and those past the end are -1.
 
@@ -123,12 +171,7 @@ def merge_group(vocabulary: Vocabulary, ids: np.ndarray) -> None:
     """
     count, width = ids.shape[0], ids.shape[1] - 1  # the last column stays -1: there is no pair to its right
     never = len(vocabulary.merged) * width
-
-    def leaves(left: np.ndarray, right: np.ndarray, place: np.ndarray) -> np.ndarray:
-        pair = left << 32 | right
-        found = np.minimum(np.searchsorted(vocabulary.pairs, pair), len(vocabulary.pairs) - 1)
-        return np.where((vocabulary.pairs[found] == pair) & (right >= 0), vocabulary.ranks[found] * width + place, never)
-
+    leaves = partial(pair_leaves, vocabulary, width)
     place = np.arange(width + 1)
     after, before = np.tile(np.minimum(place + 1, width), (count, 1)), np.tile(np.where(place, place - 1, width), (count, 1))
     tree = np.full((count, 2 * width), never)
@@ -168,7 +211,11 @@ def merge_pieces(vocabulary: Vocabulary, data: np.ndarray, offsets: np.ndarray)
         for rows in np.array_split(own := np.flatnonzero(widths == width), -(-len(own) * width // (1 << 20))):
             ids = np.full((len(rows), width + 1), -1)
             ids[np.arange(width + 1) < sizes[rows][:, None]] = vocabulary.byte_ids[data[ragged_index(offsets[rows], sizes[rows])]]
-            merge_group(vocabulary, ids)
+            if len(rows) < SIDE_BY_SIDE:
+                for row in ids:
+                    merge_piece(vocabulary, row)
+            else:
+                merge_group(vocabulary, ids)
             counts[rows] = (ids >= 0).sum(axis=1)
             merged.append((rows, ids[ids >= 0]))
     out, starts = np.empty(counts.sum(), np.uint32), np.cumsum(counts) - counts

@@ -40,6 +40,13 @@ def test_ids_equal_the_librarys(library):
         assert decode_ids(vocabulary, ids).decode() == text == library.decode(ids.tolist(), skip_special_tokens=False)
 
 
+def test_long_texts_without_spaces(library):
+    rng = random.Random(5)
+    texts = ["".join(rng.choice("etaoinshrdlu") for _ in range(size)) for size in (100_000, *[700] * 40, 65_536, 65_537)] + ["na" * 50_000, "=" * 70_000]
+    for text, ids in zip(texts, encode_all(texts)[1], strict=True):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_every_character_is_split_as_by_the_library(library):
     points = [p for p in range(0x3200) if not 0xD800 <= p < 0xE000] + list(range(0x1D400, 0x1D800, 7))
     texts = [f"a{chr(p)}1 {chr(p)}!{chr(p)}{chr(p)}b" for p in points]
