@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from .texts import slices, utf8_bytes
 
@@ -138,16 +139,19 @@ def phrase_counts(parser: Parser, data: np.ndarray, offsets: np.ndarray) -> np.n
     return counts
 
 
-def predict_language(docs: DataFrame, samples: LanguageSamples, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def predict_language(docs: DataFrame, samples: LanguageSamples, id_col: str = "doc_id", text_col: str = "text", with_rows: bool = False) -> DataFrame:
     """One row per row of ``docs``: ``id_col``, ``lang_pred``, ``score``, ``bits_per_byte``.
 
+    ``with_rows`` adds the struct ``row`` with all columns of ``docs``, so that what is decided by language
+    needs no join.
+
     ``score`` is the margin in phrases over the second-best language, from 0 to 1 (1 with a single
     language). Texts that are null or have no letter, and all texts when no language was learned, give
     ``und``, score 0 and null bits; equal phrase counts go to the first language by name. Repeated rows
-    are kept. Other columns of ``docs`` are neither read nor returned.
+    are kept. Without ``with_rows``, other columns of ``docs`` are neither read nor returned.
     """
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select(F.col(id_col).alias("id"), F.when(letters, F.lower(text_col)).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.when(letters, F.lower(text_col)).alias("text"), *[F.struct("*").alias("row")] * with_rows)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parser = build_parser(samples) if samples.texts else None
@@ -164,7 +168,9 @@ def predict_language(docs: DataFrame, samples: LanguageSamples, id_col: str = "d
                         bits[a:b] = order[0] / np.diff(offsets[a : b + 1])
                     lang[a:b] = np.array(parser.languages, object)[costs.argmin(axis=0)]
                 lang[~known], score[~known], bits[~known] = UNDETERMINED, 0.0, np.nan
-            yield pa.record_batch([batch.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(bits, from_pandas=True)], names=["id", "lang_pred", "score", "bits_per_byte"])
+            yield pa.record_batch([batch.column(0), pa.array(lang, pa.string()), pa.array(score), pa.array(bits, from_pandas=True), *batch.columns[2:]], names=names)
 
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(parse, f"id {kind}, lang_pred string, score double, bits_per_byte double").withColumnRenamed("id", id_col)
+    found = StructType([rows.schema["id"]]).add("lang_pred", "string").add("score", "double").add("bits_per_byte", "double")
+    schema = StructType(found.fields + rows.schema.fields[2:])
+    names = schema.names
+    return rows.mapInArrow(parse, schema).withColumnRenamed("id", id_col)

@@ -1,5 +1,7 @@
 """The pipeline keeps clean documents and drops copies, leaked passages and texts in no language."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -29,6 +31,17 @@ def test_stages(spark, data_dir):
     assert {row.doc_id for row in tokens} == left.keys() and all(len(row.ids) == row.n_tokens > 0 for row in tokens)
 
 
+def test_missing_languages_are_filled_in(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet").where("lang is not null and text rlike '[a-z]{3}'")
+    hidden = docs.withColumn("lang", F.when(F.col("doc_id") % 5 != 0, F.col("lang"))).withColumn("extra.column", F.lit(1))
+    kept = corpus_pipeline.known_language(spark, hidden, data_dir)
+    assert kept.columns == hidden.columns
+    pairs = kept.select("doc_id", F.col("lang").alias("found")).join(docs, "doc_id").select("doc_id", "found", "lang").collect()
+    assert len(pairs) == docs.count() and all(row.found == row.lang for row in pairs if row.doc_id % 5)
+    filled = [row.found == row.lang for row in pairs if row.doc_id % 5 == 0]
+    assert sum(filled) > 0.95 * len(filled) > 0
+
+
 def test_texts_stay_when_no_row_names_its_language(spark, data_dir):
     texts = ["a text with letters", None, "1234 !!", "", "猫"]
     docs = spark.createDataFrame([(i, text, None, "s", len(text or "")) for i, text in enumerate(texts)], SCHEMA)
