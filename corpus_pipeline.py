@@ -31,11 +31,13 @@ def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in no language: null texts and texts without a letter."""
+    """Drop documents in no language (null texts, texts without a letter); name the language of those that lack it."""
     samples = fit_languages(docs, F.lit(True))
-    if not samples.texts:  # no row names its language, so every text would be undetermined
-        return without_documents(docs, docs.where(~F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))))
-    return without_documents(docs, predict_language(docs, samples).where(F.col("lang_pred") == UNDETERMINED))
+    if not samples.texts:  # no row names its language, so there is nothing to learn from
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = predict_language(docs, samples, with_rows=True).where(F.col("lang_pred") != UNDETERMINED)
+    lang = F.coalesce(F.col("row.lang"), F.col("lang_pred")).alias("lang")
+    return found.select(*[lang if c == "lang" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
