@@ -9,7 +9,7 @@ from .. import spec
 from ..functions.columns import display_name, match_name, reverse_name, with_one_row
 from ..functions.columns import sample_weight as weight_of
 from ..operators.history import version_history
-from ..operators.snapshot import committed_versions, merge_batch, read_current
+from ..operators.snapshot import merge_batch, read_current
 from ..sources import panel
 from ..streaming.latest import run_until_caught_up
 from ..workspace import input_stamp, publish, table_path
@@ -60,15 +60,14 @@ def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def panel_snapshot_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the clean panel, one load year at a time, into a table of latest rows per key.
 
-    Each batch merges into the versioned target keyed by (id, year, side); the
-    merge is idempotent, so the final table equals one merge of all rows.
+    Each batch merges into the versioned target keyed by (id, year, side) and
+    rewrites only the seasons and id buckets that it touches; the merge is idempotent, so the final table equals one merge of all rows.
     """
     clean = stages.clean(spark, data_dir)
-    target = table_path(spark, data_dir, f"panel_latest/{input_stamp(spark, data_dir)}")
+    target = table_path(spark, data_dir, f"panel_latest_parts/{input_stamp(spark, data_dir)}")
     load_years = [r[0] for r in clean.select(F.year("loaded_at")).distinct().orderBy(1).collect()]
-    base = max(committed_versions(spark, target), default=-1) + 1
-    for i, y in enumerate(load_years):
-        merge_batch(clean.where(F.year("loaded_at") == y), target, version=base + i)
+    for y in load_years:
+        merge_batch(clean.where(F.year("loaded_at") == y), target)
     return read_current(spark, target, panel.CLEAN_SCHEMA)
 
 
@@ -82,8 +81,8 @@ def panel_stream_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     # Progress is tied to the input file as it is now: a replaced file starts a new stream.
     table = f"{data_dir.rstrip('/')}/swing_panel.parquet"
     stamp = _file_stamp(spark, table)
-    target = table_path(spark, data_dir, f"panel_stream_latest/{stamp}")
-    checkpoint = table_path(spark, data_dir, f"panel_stream_latest_checkpoint/{stamp}")
+    target = table_path(spark, data_dir, f"panel_stream_parts/{stamp}")
+    checkpoint = table_path(spark, data_dir, f"panel_stream_parts_checkpoint/{stamp}")
     # A table is one file among others in the folder, or a folder of part files.
     where = {"source": table} if _is_folder(spark, table) else {"source": data_dir, "file_pattern": "swing_panel.parquet"}
     out = run_until_caught_up(spark, target=target, checkpoint=checkpoint, **where)

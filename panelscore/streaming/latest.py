@@ -4,8 +4,8 @@ Raw snapshot files are read as a stream with the declared raw schema, typed
 and cleaned as in ingestion, and each micro-batch is upserted into a
 versioned table (:func:`operators.snapshot.merge_batch`) keyed by the batch's
 epoch. Progress lives in the checkpoint folder, so a restart resumes after the
-last committed batch; a batch replayed after a failure rewrites its own
-version with the same rows, so nothing is lost or counted twice.
+last committed batch; a batch replayed after a failure makes its own
+version again with the same rows, so nothing is lost or counted twice.
 
 No watermark is set: a row loaded long after its season still competes on
 ``loaded_at`` like any other, and the merge keeps only one row per key, so

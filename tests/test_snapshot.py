@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from panelscore import spec
-from panelscore.operators.snapshot import latest_per_key, merge_batch, read_current
+from panelscore.operators.snapshot import latest_per_key, merge_batch, part_folders, read_current
 from panelscore.plans import stages
 from panelscore.sources.panel import CLEAN_SCHEMA
 from panelscore.streaming.latest import run_until_caught_up
@@ -24,6 +24,31 @@ def test_merge_in_batches_equals_one_merge_and_replays_are_harmless(spark, data_
     assert rows(read_current(spark, target, CLEAN_SCHEMA)) == once
 
 
+def test_a_merge_leaves_other_parts_alone(spark, small_dir, scratch):
+    clean = stages.clean(spark, small_dir)
+    target = f"{scratch}/latest_parts"
+    merge_batch(clean, target, buckets=4)
+    before, _ = part_folders(spark, target)
+    one = clean.where("id != 0").orderBy("id", "year", "side", "loaded_at").limit(1).withColumn("loaded_at", F.lit("2100-01-01").cast("timestamp"))
+    merge_batch(one, target, buckets=16)  # the table keeps its four buckets
+    after, buckets = part_folders(spark, target)
+    changed = {part for part in after if after[part] != before[part]}
+    assert buckets == 4 and before.keys() == after.keys() and len(changed) == 1
+    assert changed.pop().startswith(f"{one.first().year}-")
+    assert rows(read_current(spark, target, CLEAN_SCHEMA)) == rows(latest_per_key(clean.unionByName(one)))
+
+
+def test_batches_without_rows(spark, small_dir, scratch):
+    clean = stages.clean(spark, small_dir)
+    target = f"{scratch}/latest_empty"
+    assert read_current(spark, target, CLEAN_SCHEMA) is None
+    merge_batch(clean.limit(0), target)
+    assert read_current(spark, target, CLEAN_SCHEMA).count() == 0
+    merge_batch(clean, target)
+    merge_batch(clean.limit(0), target)
+    assert rows(read_current(spark, target, CLEAN_SCHEMA)) == rows(latest_per_key(clean))
+
+
 def test_stream_survives_stop_and_restart(spark, data_dir, scratch):
     raw = spark.read.parquet(f"{data_dir}/swing_panel.parquet")
     source = f"{scratch}/stream_source"
