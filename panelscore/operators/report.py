@@ -15,6 +15,9 @@ from .ranking import number_rows
 # Canonical column names and the names that stand for them, matched ignoring case.
 COLUMN_ALIASES: dict[str, tuple[str, ...]] = {"Name": ("name",), "Team": ("team",), "Age": ("age",)}
 
+# A page is looked for in about so many ranges of the sort column.
+PAGE_RANGES = 32
+
 REQUIRED_COLUMNS = ("Name", "Age", "swing_index", "contact_index", "power_index")
 
 
@@ -134,19 +137,36 @@ def sorted_page(
 ) -> DataFrame:
     """One page of ``rows`` re-sorted by a typed column (nulls last), ties by ``row_num``.
 
-    The page number is clamped to the last page; ``total_rows`` and
-    ``total_pages`` are on every row.
+    ``row_num`` numbers the rows from 1. The page number is clamped to the last page; ``total_rows`` and
+    ``total_pages`` are on every row. Some values of the column mark ranges, whose counts tell where the
+    page lies; only the rows of its range are sorted. Which values are marks changes the time, not the page.
     """
     if size not in (30, 50, 100, 200):
         raise ValueError("page size must be 30, 50, 100 or 200")
-    key = F.col(sort_col).asc_nulls_last() if ascending else F.col(sort_col).desc_nulls_last()
-    numbered = number_rows(rows, [key, F.col("row_num").asc()], "position")
-    # One row of totals: a bounded broadcast.
-    totals = rows.agg(F.count(F.lit(1)).alias("total_rows")).withColumn(
-        "total_pages", F.ceil(F.col("total_rows") / F.lit(size)).cast("long")
-    )
-    p = F.least(F.greatest(F.lit(page), F.lit(1)), F.col("total_pages"))
-    joined = with_one_row(numbered, totals)
-    return joined.where(
-        (F.col("position") > (p - 1) * size) & (F.col("position") <= p * size)
+    value = F.col(sort_col)
+    total, known = rows.agg(F.count(F.lit(1)), F.count(value)).first()
+    pages = -(-total // size)
+    first = (max(1, min(page, pages)) - 1) * size
+    last = min(first + size, total)
+
+    def ahead(mark) -> Column:
+        return value < F.lit(mark) if ascending else value > F.lit(mark)
+
+    step = max(1, total // PAGE_RANGES)  # so there are less than twice as many marks
+    marks = [row[0] for row in rows.where(value.isNotNull() & (F.col("row_num") % step == 0)).select(value).distinct().collect()]
+    counts = list(zip(rows.agg(*[F.count_if(ahead(mark)) for mark in marks]).first(), marks)) if marks else []
+    before, start = max((c for c in counts if c[0] <= first), key=lambda c: c[0], default=(0, None))
+    _, end = min((c for c in counts if c[0] >= last), key=lambda c: c[0], default=(total, None))
+    near = rows
+    if first >= known:
+        before, near = known, rows.where(value.isNull())
+    else:
+        if start is not None:
+            near = near.where(F.coalesce(~ahead(start), F.lit(True)))
+        if end is not None:
+            near = near.where(ahead(end))
+    key = value.asc_nulls_last() if ascending else value.desc_nulls_last()
+    numbered = number_rows(near, [key, F.col("row_num").asc()], "position").withColumn("position", F.col("position") + F.lit(before))
+    return numbered.where((F.col("position") > first) & (F.col("position") <= last)).select(
+        "*", F.lit(total).cast("long").alias("total_rows"), F.lit(pages).cast("long").alias("total_pages")
     )

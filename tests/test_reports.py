@@ -1,6 +1,7 @@
 """Leaderboard helpers, canonical columns, biographies and paging."""
 
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -31,6 +32,19 @@ def test_name_search_folds_unicode_case(spark):
     assert report.name_search(df, "").count() == 4
 
 
+def test_sorted_pages_equal_slices_of_the_sorted_rows(spark):
+    rng = random.Random(4)
+    data = [(i, rng.choice([None, 7.0, 7.0, rng.random() * 20]), rng.choice([None, "", "é", "b", "a" * rng.randrange(9)])) for i in range(1, 701)]
+    rows = spark.createDataFrame(data, "row_num long, v double, s string").repartition(5)
+    for column, ascending, page in [(1, True, 1), (1, False, 4), (1, True, 8), (1, False, 14), (2, True, 3), (2, False, 2), (0, False, 7)]:
+        known = sorted((r for r in data if r[column] is not None), key=lambda r: r[0])
+        order = sorted(known, key=lambda r: r[column], reverse=not ascending) + [r for r in data if r[column] is None]
+        got = report.sorted_page(rows, rows.columns[column], ascending, 50, page).orderBy("position").collect()
+        assert [r.row_num for r in got] == [r[0] for r in order[50 * page - 50 : 50 * page]]
+        assert [r.position for r in got] == list(range(50 * page - 49, 50 * page + 1))
+    assert report.sorted_page(rows.limit(0), "v").collect() == []
+
+
 def test_sorted_page_clamps_and_totals(spark):
     rows = spark.createDataFrame([(i, float(i % 7) if i % 5 else None) for i in range(1, 71)], "row_num long, v double")
     page = report.sorted_page(rows, "v", ascending=True, size=30, page=9).collect()
