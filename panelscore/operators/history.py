@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from ..workspace import checkpoint_dir
 from .snapshot import KEY, latest_per_key
 
+#: Rows that one task sorts at most, about, so that its memory does not grow with the table.
+ROWS_PER_TASK = 100_000
+
 
 def version_history(df: DataFrame, key: Sequence[str] = KEY, time_col: str = "loaded_at") -> DataFrame:
     """One row per version of each key, numbered from 1 by ``version``, valid from ``valid_from`` until before ``valid_to``.
@@ -25,9 +28,10 @@ def version_history(df: DataFrame, key: Sequence[str] = KEY, time_col: str = "lo
     """
     checkpoint_dir(df.sparkSession)
     values = [c for c in df.columns if c not in (*key, time_col)]
-    loads = latest_per_key(df, [*key, time_col], time_col).withColumns({"_key": F.struct(*key), "_state": F.struct(*values)})
+    tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+    loads = latest_per_key(df.repartition(tasks, *key, time_col), [*key, time_col], time_col).withColumns({"_key": F.struct(*key), "_state": F.struct(*values)})
     # Written once, so that every use below sees the same ranges.
-    rows = loads.repartitionByRange(*key, time_col).withColumn("_range", F.spark_partition_id()).checkpoint()
+    rows = loads.repartitionByRange(tasks, *key, time_col).withColumn("_range", F.spark_partition_id()).checkpoint()
     order = [*[F.col(c).asc_nulls_first() for c in key], F.col(time_col).asc_nulls_first()]
 
     # One row per range: its first and last key, and its last load with that of the range before.
@@ -35,7 +39,7 @@ def version_history(df: DataFrame, key: Sequence[str] = KEY, time_col: str = "lo
     ends = rows.groupBy("_range").agg(F.min("_key").alias("_first"), F.max("_key").alias("_last"), F.max_by(F.struct("_key", "_state"), place).alias("_load"))
     before = ends.select("_range", F.lag("_load").over(Window.orderBy("_range")).alias("_before"))
     previous = F.coalesce(F.lag(F.struct("_key", "_state")).over(Window.partitionBy("_range").orderBy(*order)), F.col("_before"))
-    compared = rows.join(F.broadcast(before), "_range").withColumn("_same", F.struct("_key", "_state").eqNullSafe(previous))
+    compared = rows.repartitionByRange(tasks, "_range").join(F.broadcast(before), "_range").withColumn("_same", F.struct("_key", "_state").eqNullSafe(previous))
     versions = compared.where("not _same").drop("_same", "_before", "_state").checkpoint()
 
     # Keys that begin or end a range may go on in others: two rows per range at most.
@@ -49,7 +53,7 @@ def version_history(df: DataFrame, key: Sequence[str] = KEY, time_col: str = "lo
         F.lead("_from").over(of_key).alias("_next"),
     )
     in_part = Window.partitionBy("_range", "_key").orderBy(F.col(time_col).asc_nulls_first())
-    return versions.join(F.broadcast(around), ["_key", "_range"], "left").select(
+    return versions.repartitionByRange(tasks, "_range").join(F.broadcast(around), ["_key", "_range"], "left").select(
         *key,
         (F.coalesce("_earlier", F.lit(0)) + F.row_number().over(in_part)).cast("int").alias("version"),
         F.col(time_col).alias("valid_from"),

@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from panelscore.operators import history as history_ops
 from panelscore.operators.history import version_history
 from panelscore.operators.snapshot import KEY, latest_per_key
 from panelscore.plans import ingest, stages
@@ -59,3 +60,12 @@ def test_panel_history_ends_in_the_latest_rows(spark, odd_dir):
     last = ingest.panel_history(spark, odd_dir).where("valid_to is null").select(*KEY, "name", "pa")
     want = latest_per_key(clean).select(*KEY, "name", "pa")
     assert sorted(map(repr, last.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_larger_tables_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    df = made_up_loads(spark)
+    want = sorted(map(repr, version_history(df).collect()))
+    monkeypatch.setattr(history_ops, "ROWS_PER_TASK", 20)
+    got = version_history(df)
+    assert got.rdd.getNumPartitions() > 20
+    assert sorted(map(repr, got.collect())) == want
