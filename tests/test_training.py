@@ -10,8 +10,8 @@ from panelscore.operators import train
 from panelscore.operators.boost import BoostSettings, boost
 from panelscore.operators.ensemble import NODE_SCHEMA, Ensemble, load_ensemble, with_shap
 from panelscore.operators.score import predict
-from panelscore.plans import stages, training
-from panelscore.workspace import latest_run, publish
+from panelscore.plans import explain, stages, training
+from panelscore.workspace import latest_run, publish, publish_parts
 
 FEW = BoostSettings(rounds=15, learning_rate=0.2)
 
@@ -94,3 +94,21 @@ def test_two_thousand_trees_score_and_explain(spark):
         want = sum(1 if r[f] <= t else -1 for _, n, f, t, *_ in splits if n == 0)
         assert r["pred_swing_index"] == want
         assert math.isclose(ens.base_value("swing_index") + sum(r["phi_swing_index"]), want, abs_tol=1e-8)
+
+
+def test_parts_read_back_as_one_table_and_are_not_sorted(spark, small_dir):
+    # Made-up values in descending order: sorting by part would be the only reason to move them.
+    parts = {name: spark.range(100, 0, -1, 1).selectExpr(f"'{name}' AS model", "id") for name in ("a", "b")}
+    table = publish_parts(parts, small_dir, "made_up_parts", "model")
+    assert table.columns == ["model", "id"]
+    assert sorted(map(tuple, table.collect())) == [(name, i) for name in "ab" for i in range(1, 101)]
+    assert spark.read.parquet(latest_run(spark, small_dir, "made_up_parts")).count() == 200
+
+
+def test_attributions_are_written_without_a_sort(spark, small_dir, monkeypatch):
+    written = []
+    monkeypatch.setattr(explain, "publish_parts", lambda parts, *_: written.append(parts) or next(iter(parts.values())))
+    explain.explain_panel(spark, small_dir)
+    assert sorted(written[0]) == sorted(m.name for m in spec.MODELS)
+    for name, part in written[0].items():
+        assert [row[0] for row in part.select("model").distinct().collect()] == [name]
