@@ -1,13 +1,15 @@
 """Neighbour search and comparison statistics."""
 
+import tracemalloc
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from panelscore.operators import cohort
-from panelscore.operators.similarity import approx_nearest, nearest, nearest_by_bound
+from panelscore.operators.similarity import _block_kernel, approx_nearest, nearest, nearest_by_bound
 
 
 def test_standardize_and_cosine_golden(spark):
@@ -48,6 +50,23 @@ def test_exact_search_equals_brute_force(spark, search):
         assert [cid for _, cid in sorted(by_q[i])] == want
 
 
+def test_blocks_are_compared_in_little_memory():
+    points = np.random.default_rng(3).normal(size=(8192, 9))
+    points[4000:4020] = points[5]  # more equal candidates than are wanted
+    table = lambda name, rows: {name: np.arange(rows), "z": pa.array(list(points[:rows]))}
+    queries = pa.table({**table("qid", 2048), "_worst": np.full(2048, -2.0)})
+    tracemalloc.start()
+    got = _block_kernel(10, [])(queries, pa.table(table("cid", 8192)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 150e6
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    for query in (0, 5, 2047):
+        cosines = np.round(units @ units[query], 9)
+        want = [i for i in np.lexsort((np.arange(8192), -cosines)) if i != query][:10]
+        assert sorted(c for q, c in zip(got["qid"].to_pylist(), got["cid"].to_pylist()) if q == query) == sorted(want)
+
+
 def test_approx_neighbours_recall(spark, data_dir):
     from panelscore.plans import similarity
 
