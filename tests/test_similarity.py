@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from panelscore.operators import cohort
+from panelscore.operators import cohort, similarity
 from panelscore.operators.similarity import _block_kernel, approx_nearest, nearest, nearest_by_bound
 
 
@@ -100,3 +100,23 @@ def test_cells_find_most_neighbours_with_part_of_the_work(spark):
     found = approx_nearest(q, df, "year").select("qid", "cid")
     assert found.count() == 1200
     assert found.intersect(nearest(q, df, "year").select("qid", "cid")).count() >= 0.9 * 1200
+
+
+def test_later_cells_return_only_candidates_that_can_be_among_the_best(spark, monkeypatch):
+    points = np.random.default_rng(2).normal(size=(6000, 9))
+    df = spark.createDataFrame([(i, 2024, p.tolist()) for i, p in enumerate(points)], "cid long, year int, z array<double>")
+    returned = spark.sparkContext.accumulator(0)
+
+    def counted(k, ties):
+        run = _block_kernel(k, ties)
+
+        def count(queries, candidates):
+            found = run(queries, candidates)
+            returned.add(len(found))
+            return found
+
+        return count
+
+    monkeypatch.setattr(similarity, "_block_kernel", counted)
+    assert approx_nearest(df.where("cid % 50 = 0").withColumnRenamed("cid", "qid"), df, "year").count() == 1200
+    assert 1200 <= returned.value < 120 * 40  # eight cells of ten candidates each would be 80 for a query
