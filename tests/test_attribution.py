@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from panelscore import spec
+from panelscore.operators import attribution
 from panelscore.plans import evaluate, explain, scoring
 
 
@@ -21,6 +22,18 @@ def test_shares_sum_to_one_and_orders_are_complete(spark, small_dir):
     assert per.where(F.col("o") != F.array(*[F.lit(i) for i in range(1, 12)])).count() == 0
 
 
+def test_shares_take_equal_sizes_by_name_and_add_up_each_row_once(spark):
+    wide = spark.createDataFrame([(1, 1.0, 2.0, 3.0, [-2.0, 2.0, 4.0]), (2, None, 5.0, 6.0, [0.0, -0.0, 0.0])], "id long, b double, a double, c double, phi_m array<double>")
+    shares = attribution.shares(wide, ["id"], ["m"], ["b", "a", "c"])
+    assert [tuple(r) for r in shares.orderBy("id", "order").collect()] == [
+        (1, "m", "c", 3.0, 4.0, 4.0, 0.5, 1), (1, "m", "a", 2.0, 2.0, 2.0, 0.25, 2), (1, "m", "b", 1.0, -2.0, 2.0, 0.25, 3),
+        (2, "m", "a", 5.0, 0.0, 0.0, 0.0, 1), (2, "m", "b", None, 0.0, 0.0, 0.0, 2), (2, "m", "c", 6.0, 0.0, 0.0, 0.0, 3),
+    ]
+    # The plan is printed from its last step to its first: the total is found before rows are multiplied.
+    plan = shares._jdf.queryExecution().optimizedPlan().toString()
+    assert "AS _total" in plan.split("Generate", 1)[1]
+
+
 def test_grades_and_importance_shares(spark, small_dir):
     prof = explain.grade_profile(spark, small_dir)
     grades = [f"{f}_grade" for f in spec.FEATURES]
