@@ -26,8 +26,8 @@ from tokenizers import Tokenizer
 from .texts import ragged_index, slices, utf8_bytes
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
-#: Bytes of text that are encoded at once.
-SLICE = 8 << 20
+#: Bytes of text that are encoded at once. A worker needs about 20 times as much memory for them.
+SLICE = 1 << 20
 #: From so many pieces of one width on, merging them side by side is faster than one after another.
 SIDE_BY_SIDE = 24
 
@@ -251,6 +251,27 @@ def decode_ids(vocabulary: Vocabulary, ids: np.ndarray) -> bytes:
     return vocabulary.token_bytes[ragged_index(starts, vocabulary.token_ends[ids + 1] - starts)].tobytes()
 
 
+def encode_batches(tokenizer_path: str, with_ids: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The columns of :func:`encode_texts` for batches of ids and texts, in slices that bound the memory."""
+    vocabulary = load_vocabulary(tokenizer_path)
+    for batch in batches:
+        data, offsets = utf8_bytes(batch.column(1))
+        for a, b in slices(offsets, SLICE):
+            ids, ends = encode_batch(vocabulary, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+            texts = [ids[x:y] for x, y in zip(ends, ends[1:])]
+            decoded = [decode_ids(vocabulary, own).decode(errors="replace").encode() for own in texts]
+            columns = {
+                "id": batch.column(0)[a:b],
+                "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32))),
+                "n_tokens": pa.array(np.diff(ends)),
+                "ids_sha256": pa.array([sha256(own.astype("<u4")).hexdigest() for own in texts], pa.string()),
+                "decoded_sha256": pa.array([sha256(text).hexdigest() for text in decoded], pa.string()),
+            }
+            if not with_ids:
+                del columns["ids"]
+            yield pa.record_batch(columns)
+
+
 def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = True) -> DataFrame:
     """Encode every text and decode it again.
 
@@ -262,25 +283,6 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id", t
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(tokenizer_path)
-        for batch in batches:
-            data, offsets = utf8_bytes(batch.column(1))
-            for a, b in slices(offsets, SLICE):
-                ids, ends = encode_batch(vocabulary, data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
-                texts = [ids[x:y] for x, y in zip(ends, ends[1:])]
-                decoded = [decode_ids(vocabulary, own).decode(errors="replace").encode() for own in texts]
-                columns = {
-                    "id": batch.column(0)[a:b],
-                    "ids": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids.view(np.int32))),
-                    "n_tokens": pa.array(np.diff(ends)),
-                    "ids_sha256": pa.array([sha256(own.astype("<u4")).hexdigest() for own in texts], pa.string()),
-                    "decoded_sha256": pa.array([sha256(text).hexdigest() for text in decoded], pa.string()),
-                }
-                if not with_ids:
-                    del columns["ids"]
-                yield pa.record_batch(columns)
-
     kind = rows.schema["id"].dataType.simpleString()
-    coded = rows.mapInArrow(encode, f"id {kind}, {'ids array<int>, ' * with_ids}n_tokens long, ids_sha256 string, decoded_sha256 string")
+    coded = rows.mapInArrow(partial(encode_batches, tokenizer_path, with_ids), f"id {kind}, {'ids array<int>, ' * with_ids}n_tokens long, ids_sha256 string, decoded_sha256 string")
     return coded.withColumnRenamed("id", id_col)

@@ -22,10 +22,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .bpe import SLICE, Vocabulary, encode_batch, load_vocabulary
+from .bpe import Vocabulary, encode_batch, load_vocabulary
 from .texts import ragged_index, slices, utf8_bytes
 
 BLOCK = 512
+#: Bytes of text or of blocks that are coded at once.
+SLICE = 8 << 20
 FITTING = 0.95
 HEADER = np.dtype([("least", "<u4"), ("size", "<u2"), ("outliers", "<u2"), ("width", "u1")])
 

@@ -3,12 +3,14 @@
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from panelscore.llm.bpe import decode_ids, encode_batch, encode_texts, load_vocabulary
+from panelscore.llm.bpe import decode_ids, encode_batch, encode_batches, encode_texts, load_vocabulary
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD = [
@@ -65,3 +67,17 @@ def test_table_of_texts(spark, library):
         assert row.ids_sha256 == hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest()
         assert row.decoded_sha256 == hashlib.sha256(texts[row.doc_id].encode()).hexdigest()
     assert encode_texts(spark.createDataFrame([], "doc_id long, text string"), PATH).count() == 0
+
+
+def test_memory_does_not_grow_with_the_batch():
+    load_vocabulary(PATH)
+    text = "some words of a text made up for the test, " * 200
+    batch = pa.record_batch({"id": pa.array(range(1000)), "text": pa.array([text] * 1000)})
+    tracemalloc.start()
+    try:
+        rows = sum(len(part) for part in encode_batches(PATH, True, iter([batch])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert rows == 1000
+    assert peak < 8 * batch.nbytes
